@@ -354,3 +354,27 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = feed.staged.select(F.lit("staged").alias("source"), *cols)
     raw = feed.data_with_city().select(F.lit("raw").alias("source"), *cols)
     return staged.unionByName(raw)
+
+
+# ---------------------------------------------------------------- archives and staging
+
+
+def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every member of every landed archive."""
+    from deedflow.sources.archives import scan_archives as expand
+
+    return expand(_feed(spark, tables_dir).archives)
+
+
+def ingest_releases(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archives -> typed sales rows with city, stored partitioned by release."""
+    from deedflow.plans.ingest import ingest_releases as ingest
+
+    return ingest(_feed(spark, tables_dir).archives, output_dir or scratch_path(spark, "ingested"))
+
+
+def write_staged_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every landed sales file rewritten as a staged CSV."""
+    from deedflow.plans.ingest import write_staged_csv as write
+
+    return write(_feed(spark, tables_dir), output_dir or scratch_path(spark, "staged_csv"))
