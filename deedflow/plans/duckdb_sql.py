@@ -64,7 +64,7 @@ TYPED_NAMES = ", ".join(n for n, _ in TRANSACTION_FIELDS)
 # Cleaned lines, file heads, parsed data lines, manifest listings.
 BASE_CTES = rf"""
 cl AS (
-  SELECT release, file_name, line_no, line,
+  SELECT release, file_name, line_no, line, landed_at,
          regexp_replace(regexp_replace(line, '^\x{{FEFF}}', ''), '\r$', '') AS clean
   FROM deal_lines
 ),
@@ -81,14 +81,14 @@ kept_lines AS (
   WHERE c.clean IS DISTINCT FROM h.h1 AND c.clean IS DISTINCT FROM h.h2
 ),
 parsed AS (
-  SELECT release, file_name, line_no, line, clean,
+  SELECT release, file_name, line_no, line, landed_at, clean,
          list_transform(regexp_extract_all(',' || clean, ',("(?:[^"]|"")*"?|[^,]*)', 1),
            lambda t: nullif(CASE WHEN t LIKE '"%' THEN replace(regexp_extract(t, '^"((?:[^"]|"")*)"?$', 1), '""', '"')
                             ELSE t END, '')) AS f
   FROM kept_lines
 ),
 data AS (
-  SELECT release, file_name, line_no, line,
+  SELECT release, file_name, line_no, line, landed_at,
   {TYPED_COLUMNS}
   FROM parsed
 ),
