@@ -378,3 +378,11 @@ def write_staged_csv(spark: SparkSession, tables_dir: str, output_dir: str | Non
     from deedflow.plans.ingest import write_staged_csv as write
 
     return write(_feed(spark, tables_dir), output_dir or scratch_path(spark, "staged_csv"))
+
+
+def unit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the unit-price model on the landed sales and predict every one."""
+    from deedflow.operators.model import predict_unit_prices
+
+    scored, _ = predict_unit_prices(_feed(spark, tables_dir).data_with_city())
+    return scored
