@@ -41,8 +41,12 @@ def _unquote(token: Column) -> Column:
 
 def csv_fields(cleaned: Column | str) -> Column:
     """Quote-aware fields of one cleaned line as ``array<string>``; empty
-    fields become null."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), _col(cleaned)), F.lit(_FIELD_PATTERN), F.lit(1))
+    fields become null.  Lines without a quote take a plain split."""
+    c = _col(cleaned)
+    tokens = F.when(
+        c.contains('"'),
+        F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), F.lit(1)),
+    ).otherwise(F.split(c, ",", -1))
     return F.transform(tokens, lambda t: F.nullif(_unquote(t), F.lit("")))
 
 

@@ -18,7 +18,7 @@ from deedflow.schema import (
     TOWER_MIN_FLOORS,
     TRANSACTION_COLUMNS,
 )
-from deedflow.sources.lines import FILE_KEY, LINE_KEY, is_header_line
+from deedflow.sources.lines import FILE_KEY, LINE_KEY, is_header_line, parsed_once
 
 # --------------------------------------------------------------------------
 # column decoders as row-level reports over data lines
@@ -104,12 +104,15 @@ def feed_quality_report(lines: DataFrame, heads: DataFrame) -> DataFrame:
     first_width = F.size(F.split(F.col("head1"), ",", -1))
     joined = lines.join(heads.select(*FILE_KEY, "head1", "head2"), FILE_KEY)
     clean = clean_line("line")
-    row = joined.select(
-        *FILE_KEY,
-        F.col("line"),
-        is_header_line(clean).alias("is_header"),
-        csv_fields(clean).alias("fields"),
-        first_width.alias("first_width"),
+    row = parsed_once(
+        joined.select(
+            *FILE_KEY,
+            F.col("line"),
+            is_header_line(clean).alias("is_header"),
+            first_width.alias("first_width"),
+        ),
+        csv_fields(clean_line("line")),
+        "fields",
     )
     f = F.col("fields")
     district = F.get(f, TRANSACTION_COLUMNS.index("district"))

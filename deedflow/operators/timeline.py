@@ -114,7 +114,7 @@ def zip_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from deedflow.session import MAX_BROADCAST_ROWS, bounded_broadcast, materialize
+    from deedflow.session import bounded_broadcast, materialize
 
     mono = F.monotonically_increasing_id()
     sorted_df = materialize(
@@ -132,7 +132,7 @@ def zip_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
         ),
     ).select("_part", "_offset")
     return (
-        sorted_df.join(bounded_broadcast(offsets, MAX_BROADCAST_ROWS), "_part")
+        sorted_df.join(bounded_broadcast(offsets), "_part")
         .withColumn("pos", (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
         .drop("_id", "_part", "_local", "_offset")
     )

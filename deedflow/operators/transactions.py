@@ -27,7 +27,7 @@ from deedflow.schema import (
     TOWER_MIN_FLOORS,
     TRANSACTION_COLUMNS,
 )
-from deedflow.sources.lines import FILE_KEY, LINE_KEY, drop_header_lines, file_heads
+from deedflow.sources.lines import FILE_KEY, LINE_KEY, drop_header_lines, file_heads, parsed_once
 
 HEADER_COLUMNS = list(HEADER_FIELDS.values())
 
@@ -105,7 +105,7 @@ def bind_header(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     kept = drop_header_lines(lines, heads)
     return (
         kept.join(positions, FILE_KEY)
-        .withColumn("fields", csv_fields(F.col("clean")))
+        .transform(lambda df: parsed_once(df, csv_fields(F.col("clean")), "fields"))
         .select(*LINE_KEY, *header_bound_columns())
     )
 
@@ -134,7 +134,7 @@ def variant_disagreements(lines: DataFrame, heads: DataFrame | None = None) -> D
     strict = pos["district"].isNotNull() & is_strict_tower(
         pos["main_use"], pos["building_state"], floor_count(pos["total_floor"])
     )
-    parsed = kept.withColumn("fields", csv_fields(F.col("clean"))).select(
+    parsed = parsed_once(kept, csv_fields(F.col("clean")), "fields").select(
         *LINE_KEY, strict.alias("strict"), *header_bound_columns()
     )
     contains = is_contains_tower(F.col("main_use"), F.col("building_state"), floor_count_first_token("total_floor"))

@@ -22,7 +22,7 @@ from deedflow.session import materialize
 from deedflow.sinks.staged import new_staging, swap_in
 from deedflow.sources.archives import archive_data_lines
 from deedflow.sources.feed import Feed
-from deedflow.sources.lines import positional_columns
+from deedflow.sources.lines import parsed_once, positional_columns
 
 INGESTED_SCHEMA = T.StructType(
     [
@@ -40,7 +40,7 @@ INGESTED_COLUMNS = ["release", "path", "file_name", "line_no", *TRANSACTION_COLU
 def typed_archive_rows(archives: DataFrame) -> DataFrame:
     """Typed sales rows of every archive: release, path, member as
     file_name, 0-based line_no, the 28 columns and the city."""
-    lines = archive_data_lines(archives).withColumn("fields", csv_fields(F.col("clean")))
+    lines = parsed_once(archive_data_lines(archives), csv_fields(F.col("clean")), "fields")
     return lines.select(
         "release", "path", F.col("member").alias("file_name"), "line_no", *positional_columns(), "city"
     )
@@ -74,7 +74,7 @@ STAGED_HEADER = [BOM + TRANSACTION_COLUMNS[0], *TRANSACTION_COLUMNS[1:], "city"]
 def staged_rows(feed: Feed) -> DataFrame:
     """Data lines as the 28 parsed text fields with clean notes and city."""
     data = feed.data().select("release", "file_name", "line_no", "line")
-    fields = data.withColumn("fields", csv_fields(clean_line("line"))).join(feed.file_city, ["release", "file_name"])
+    fields = parsed_once(data, csv_fields(clean_line("line")), "fields").join(feed.file_city, ["release", "file_name"])
     texts = [F.get(F.col("fields"), i).alias(c) for i, c in enumerate(TRANSACTION_COLUMNS)]
     out = fields.select("release", "file_name", "line_no", *texts, "city")
     return out.withColumn("note", remove_ascii_commas("note"))

@@ -31,28 +31,31 @@ def _feed(spark: SparkSession, tables_dir: str) -> Feed:
 def scan_release(spark: SparkSession, tables_dir: str, mode: str = "hist_season", year=108, season=2,
                  pub_date=None) -> DataFrame:
     """Rows of one landed release (default: season 2 of ROC year 108)."""
-    return src.scan_release(_feed(spark, tables_dir).lines, mode, year, season, pub_date)
+    return src.scan_release(_feed(spark, tables_dir).raw_lines, mode, year, season, pub_date)
 
 
 def select_files(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
     """Rows of the requested sales files; a name that never landed fails."""
-    lines = _feed(spark, tables_dir).lines
+    lines = _feed(spark, tables_dir).raw_lines
     return src.select_files(lines) if names is None else src.select_files(lines, names)
 
 
 def scan_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales files of each release with line counts."""
-    return src.scan_directory(_feed(spark, tables_dir).lines)
+    feed = _feed(spark, tables_dir)
+    return src.scan_directory(feed.raw_lines, feed.heads)
 
 
 def head_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two lines of every landed file."""
-    return src.head_lines(_feed(spark, tables_dir).lines)
+    feed = _feed(spark, tables_dir)
+    return src.head_lines(feed.raw_lines, feed.heads)
 
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line except its file's header lines and their repeats."""
-    return src.drop_header_lines(_feed(spark, tables_dir).lines).select(*LINE_KEY, "line")
+    feed = _feed(spark, tables_dir)
+    return src.drop_header_lines(feed.raw_lines, feed.heads).select(*LINE_KEY, "line")
 
 
 def scan_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def scan_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines split on every comma, ignoring quotes."""
-    return src.split_fields(_feed(spark, tables_dir).lines)
+    feed = _feed(spark, tables_dir)
+    return src.split_fields(feed.lines, feed.heads)
 
 
 def scan_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def city_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_manifest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line tagged with its file's city (first listing)."""
     feed = _feed(spark, tables_dir)
-    return feed.lines.select(*LINE_KEY).join(feed.file_city, FILE_KEY).select(*LINE_KEY, "city")
+    return feed.raw_lines.select(*LINE_KEY).join(feed.file_city, FILE_KEY).select(*LINE_KEY, "city")
 
 
 def manifest_for_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     feed = _feed(spark, tables_dir)
     tokens = (
-        feed.lines.select("release").distinct()
+        feed.raw_lines.select("release").distinct()
         .unionByName(feed.manifest.select("release").distinct())
         .unionByName(feed.archives.select("release").distinct())
         .distinct()
@@ -200,7 +204,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _feed(spark, tables_dir)
-    return analytics.duplicate_lines(src.drop_header_lines(feed.lines, feed.heads))
+    return analytics.duplicate_lines(src.drop_header_lines(feed.raw_lines, feed.heads))
 
 
 def release_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

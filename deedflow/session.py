@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bounds under which a materialised dimension is broadcast.  Beyond
-# them the join falls back to a shuffle join.
-MAX_BROADCAST_FILES = 200_000
-MAX_BROADCAST_ROWS = 2_000_000
+# Stored (compressed Parquet) size under which a materialised dimension is
+# broadcast; beyond it the join falls back to a shuffle join.  Per-file and
+# manifest tables hold one row per file, far below it.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,17 +41,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder, cutting its
-    lineage so a lost executor does not recompute it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back, cutting its lineage: a lost executor re-reads the files
+    instead of recomputing the plan, and the plan runs exactly once."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a folder, from file-system metadata (no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialise a derived dimension and hint a broadcast only when its
-    measured row count is within ``max_rows``; otherwise it is returned
-    unhinted and Spark plans a shuffle join."""
-    small = materialize(df)
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    stored size is within ``max_bytes``; otherwise it is returned unhinted
+    and Spark plans a shuffle join."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "dimension")
+    df.write.mode("error").parquet(path)
+    small = spark.read.parquet(path)
+    return F.broadcast(small) if stored_bytes(spark, path) <= max_bytes else small

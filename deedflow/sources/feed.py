@@ -13,6 +13,20 @@ from deedflow.sources.manifest import attach_cities
 from deedflow.sources.tables import DEAL_LINES, MANIFEST_LINES, RELEASE_ARCHIVES, STAGED_DEALS, read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A small table stored in few row groups scans in few tasks, leaving the
+    per-line parsing on a handful of cores; it is then spread round-robin.
+    A large table already scans in many more tasks than cores and is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Feed:
     """The landed tables under one folder.
 
@@ -26,9 +40,15 @@ class Feed:
         self.tables_dir = tables_dir
 
     @cached_property
-    def lines(self) -> DataFrame:
+    def raw_lines(self) -> DataFrame:
+        """``deal_lines`` as scanned, for passes that only aggregate."""
         return read_table(self.spark, self.tables_dir, DEAL_LINES)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """``deal_lines`` spread over the cores, for passes that parse."""
+        return spread(self.raw_lines)
+
     @cached_property
     def manifest(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, MANIFEST_LINES)
@@ -44,7 +64,7 @@ class Feed:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return file_heads(self.lines)
+        return file_heads(self.raw_lines)
 
     @cached_property
     def file_city(self) -> DataFrame:

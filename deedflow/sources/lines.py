@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.csvtext import clean_line, csv_fields, plain_split, typed_field
 from deedflow.schema import DEFAULT_SALES_FILES, MANIFEST_FILE, TRANSACTION_FIELDS
-from deedflow.session import MAX_BROADCAST_FILES, bounded_broadcast
+from deedflow.session import bounded_broadcast
 
 FILE_KEY = ["release", "file_name"]
 LINE_KEY = ["release", "file_name", "line_no"]
@@ -39,7 +39,7 @@ def file_heads(lines: DataFrame) -> DataFrame:
     firsts = lines.groupBy(*FILE_KEY).agg(
         F.min("line_no").alias("first_no"), F.count(F.lit(1)).alias("n_lines")
     )
-    firsts = bounded_broadcast(firsts, MAX_BROADCAST_FILES)
+    firsts = bounded_broadcast(firsts)
     later = F.col("line_no") > F.col("first_no")
     heads = (
         lines.select(*LINE_KEY, "line")
@@ -55,7 +55,7 @@ def file_heads(lines: DataFrame) -> DataFrame:
         .withColumn("head1", clean_line("first_line"))
         .withColumn("head2", clean_line("second_line"))
     )
-    return bounded_broadcast(heads, MAX_BROADCAST_FILES)
+    return bounded_broadcast(heads)
 
 
 def head_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
@@ -98,9 +98,20 @@ def drop_header_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataF
     )
 
 
+def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name`` through a one-element generator.
+
+    Filters on columns derived from ``name`` are not pushed below a
+    generator, so Catalyst cannot inline an expensive parse into every
+    pushed predicate (which would evaluate it once per predicate); the
+    parse runs once per row and later predicates read its result.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``fields``: the quote-aware CSV fields of the cleaned line."""
-    return df.withColumn("fields", csv_fields(clean_line(line_col)))
+    return parsed_once(df, csv_fields(clean_line(line_col)), "fields")
 
 
 def positional_columns(fields: str = "fields") -> list[Column]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.session import MAX_BROADCAST_ROWS, bounded_broadcast
+from deedflow.session import bounded_broadcast
 
 FILE_KEY = ["release", "file_name"]
 CITY_LENGTH = 3
@@ -92,7 +92,7 @@ def attach_cities(files: DataFrame, manifest_lines: DataFrame, listing: str = "f
         ).otherwise(F.col("city"))
     else:
         city = F.col("city")
-    return bounded_broadcast(joined.withColumn("city", city).drop("_listed"), MAX_BROADCAST_ROWS)
+    return bounded_broadcast(joined.withColumn("city", city).drop("_listed"))
 
 
 def join_manifest_city(lines: DataFrame, manifest_lines: DataFrame, heads: DataFrame) -> DataFrame:

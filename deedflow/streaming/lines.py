@@ -20,7 +20,7 @@ from deedflow.functions.dates import roc_date
 from deedflow.operators.transactions import is_strict_tower
 from deedflow.functions.floors import floor_count
 from deedflow.schema import TIMELINE_SCHEMA
-from deedflow.session import MAX_BROADCAST_FILES, bounded_broadcast
+from deedflow.session import bounded_broadcast
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.lines import FILE_KEY, with_fields, positional_columns
 from deedflow.sources.manifest import attach_cities
@@ -55,7 +55,7 @@ def heads_by_file(heads: DataFrame) -> DataFrame:
         F.max_by("clean", "line_no").alias("head2"),
         F.count(F.lit(1)).alias("_n"),
     ).withColumn("head2", F.when(F.col("_n") > 1, F.col("head2"))).drop("_n")
-    return bounded_broadcast(pivot, MAX_BROADCAST_FILES)
+    return bounded_broadcast(pivot)
 
 
 def without_heads(candidates: DataFrame, heads: DataFrame) -> DataFrame:
