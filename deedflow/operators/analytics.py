@@ -18,6 +18,7 @@ from deedflow.schema import (
     TOWER_MIN_FLOORS,
     TRANSACTION_COLUMNS,
 )
+from deedflow.session import materialize
 from deedflow.sources.lines import FILE_KEY, LINE_KEY, is_header_line, parsed_once
 
 # --------------------------------------------------------------------------
@@ -195,7 +196,9 @@ def price_outliers(data_with_city: DataFrame, min_lines: int = 20, threshold: fl
     distinct values with counts (bounded by the price range, not by rows)
     and merges partial buffers across tasks.
     """
-    priced = _priced(data_with_city).select(*LINE_KEY, "city", "district", "unit_price_NTD")
+    # The priced lines feed three aggregations; write them once (slim
+    # columns) rather than parse every line three times.
+    priced = materialize(_priced(data_with_city).select(*LINE_KEY, "city", "district", "unit_price_NTD"))
     groups = priced.groupBy("city", "district").agg(
         F.count(F.lit(1)).alias("n"), F.percentile(F.col("unit_price_NTD"), 0.5).alias("median")
     ).where(F.col("n") >= min_lines)

@@ -22,7 +22,7 @@ from deedflow.sources.lines import FILE_KEY, LINE_KEY
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> Feed:
-    return Feed(spark, tables_dir)
+    return Feed.open(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- sources

@@ -27,18 +27,52 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _snapshot(spark: SparkSession, tables_dir: str) -> tuple:
+    """Identity of the landed tables' current files (names, sizes and
+    modification times, from file-system metadata)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = []
+    for name in (DEAL_LINES, MANIFEST_LINES):
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            key.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        key.append((name, tuple(sorted(entries))))
+    return tuple(key)
+
+
+_OPEN: dict[tuple, "Feed"] = {}
+
+
 class Feed:
     """The landed tables under one folder.
 
     ``heads`` (per-file head lines and counts) and ``file_city`` (per-file
     city, an error for a file missing from its manifest) are small,
-    materialised once per ``Feed`` and broadcast under a size check.
+    materialised once and broadcast under a size check.  :meth:`open`
+    shares one ``Feed`` per session and table snapshot, so jobs run in the
+    same session reuse those per-file tables until the landed files change.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
 
+    @classmethod
+    def open(cls, spark: SparkSession, tables_dir: str) -> "Feed":
+        key = (id(spark), spark.sparkContext.applicationId, tables_dir, _snapshot(spark, tables_dir))
+        feed = _OPEN.get(key)
+        if feed is None:
+            feed = _OPEN[key] = cls(spark, tables_dir)
+        return feed
+
     @cached_property
     def raw_lines(self) -> DataFrame:
         """``deal_lines`` as scanned, for passes that only aggregate."""
