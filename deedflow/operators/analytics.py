@@ -18,7 +18,7 @@ from deedflow.schema import (
     TOWER_MIN_FLOORS,
     TRANSACTION_COLUMNS,
 )
-from deedflow.session import materialize
+from deedflow.session import bounded_broadcast, materialize
 from deedflow.sources.lines import FILE_KEY, LINE_KEY, is_header_line, parsed_once
 
 # --------------------------------------------------------------------------
@@ -202,10 +202,13 @@ def price_outliers(data_with_city: DataFrame, min_lines: int = 20, threshold: fl
     groups = priced.groupBy("city", "district").agg(
         F.count(F.lit(1)).alias("n"), F.percentile(F.col("unit_price_NTD"), 0.5).alias("median")
     ).where(F.col("n") >= min_lines)
-    with_dev = priced.join(groups.select("city", "district", "median"), ["city", "district"]).withColumn(
+    # One row per (city, district): broadcast under a size check, so a
+    # district holding most sales is never shuffled into one task.
+    medians = bounded_broadcast(groups.select("city", "district", "median"))
+    with_dev = priced.join(medians, ["city", "district"]).withColumn(
         "dev", F.abs(F.col("unit_price_NTD") - F.col("median"))
     )
-    mads = with_dev.groupBy("city", "district").agg(F.percentile("dev", 0.5).alias("mad"))
+    mads = bounded_broadcast(with_dev.groupBy("city", "district").agg(F.percentile("dev", 0.5).alias("mad")))
     return (
         with_dev.join(mads, ["city", "district"])
         .where((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad")))

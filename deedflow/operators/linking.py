@@ -32,32 +32,46 @@ def property_edges(data_with_city: DataFrame) -> DataFrame:
 
 def connected_serials(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(serial_num, group_id)``: the smallest serial number of the
-    component each serial belongs to."""
-    edges = materialize(edges)
-    labels = materialize(edges.select("serial_num").distinct().withColumn("label", F.col("serial_num")))
+    component each serial belongs to.
+
+    Only addresses shared by two or more serials can link anything, so the
+    propagation runs on their edges alone; every other serial is its own
+    group.  The first round is folded into the set-up: each shared address
+    proposes its smallest serial.
+    """
+    edges = materialize(edges, "property-edges")
+    per_address = edges.groupBy("city", "address").agg(
+        F.count(F.lit(1)).alias("n_serials"), F.min("serial_num").alias("label")
+    )
+    shared = materialize(
+        edges.join(per_address.where(F.col("n_serials") >= 2).select("city", "address", "label"), ["city", "address"]),
+        "shared-edges",
+    )
+    links = shared.select("serial_num", "city", "address")
+    labels = materialize(shared.groupBy("serial_num").agg(F.min("label").alias("label")), "labels")
     for _ in range(max_rounds):
-        by_address = (
-            edges.join(labels, "serial_num")
-            .groupBy("city", "address")
-            .agg(F.min("label").alias("label"))
-        )
+        by_address = links.join(labels, "serial_num").groupBy("city", "address").agg(F.min("label").alias("label"))
         proposed = (
-            edges.join(by_address, ["city", "address"])
-            .groupBy("serial_num")
-            .agg(F.min("label").alias("proposed"))
+            links.join(by_address, ["city", "address"]).groupBy("serial_num").agg(F.min("label").alias("proposed"))
         )
         updated = materialize(
-            labels.join(proposed, "serial_num", "left").select(
+            labels.join(proposed, "serial_num").select(
                 "serial_num",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
-            )
+                F.least("label", "proposed").alias("label"),
+                (F.col("proposed") < F.col("label")).alias("changed"),
+            ),
+            "labels",
         )
         n_changed = updated.where("changed").count()
         labels = updated.drop("changed")
         if n_changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"property linking did not converge in {max_rounds} rounds")
+            break
+    else:
+        raise RuntimeError(f"property linking did not converge in {max_rounds} rounds")
+    serials = edges.select("serial_num").distinct()
+    return serials.join(labels, "serial_num", "left").select(
+        "serial_num", F.coalesce(F.col("label"), F.col("serial_num")).alias("group_id")
+    )
 
 
 def link_same_property(data_with_city: DataFrame) -> DataFrame:
