@@ -152,3 +152,10 @@ def variant_disagreements(lines: DataFrame, heads: DataFrame | None = None) -> D
     )
 
 
+
+
+def filter_expr(df: DataFrame, condition: str | Column) -> DataFrame:
+    """Rows satisfying any SQL predicate over the table's columns (the
+    tower tests are one such predicate); Catalyst pushes what it can to the
+    scan."""
+    return df.where(condition)

@@ -197,3 +197,26 @@ def select_files(lines: DataFrame, names: Sequence[str] = DEFAULT_SALES_FILES) -
     if missing:
         raise ValueError(f"requested sales files never landed: {', '.join(sorted(missing))}")
     return lines.where(F.col("file_name").isin(names))
+
+
+def read_landed_text(spark, paths: Sequence[str] | str, release: str | None = None) -> DataFrame:
+    """Landed sales CSV files read as raw lines in the ``deal_lines`` shape.
+
+    ``release`` is taken from a ``release=<token>`` folder in each path
+    unless given.  ``line_no`` follows file order (ids grow along a file's
+    splits, with gaps), which is all the header logic needs.  ``landed_at``
+    is the file's modification time.  Lines split at ``\n`` only, so a
+    trailing CR stays as in landed lines; the text reader drops a leading
+    byte-order mark, which the header logic ignores anyway.
+    """
+    df = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    rel = F.lit(release) if release is not None else F.regexp_extract(
+        F.col("_metadata.file_path"), r"release=([^/]+)/", 1
+    )
+    return df.select(
+        rel.alias("release"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
