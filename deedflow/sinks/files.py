@@ -46,15 +46,6 @@ class FileSystemOps:
         if not self.fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
-    def replace(self, src: str, dst: str) -> None:
-        """Move ``src`` onto ``dst``, overwriting an existing file there in
-        one rename (``FileContext`` with the OVERWRITE option)."""
-        jvm = self._jvm
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self._conf)
-        options = self._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        fc.rename(self.fs.makeQualified(self.path(src)), self.fs.makeQualified(self.path(dst)), options)
-
     def delete_own(self, p: str) -> None:
         """Recursively delete a folder this run created (staging only)."""
         self.fs.delete(self.path(p), True)
