@@ -12,6 +12,11 @@ from deedflow.sinks.files import FileSystemOps
 from deedflow.sinks.staged import new_staging
 
 _BATCH = re.compile(r"^batch_id=(\d+)$")
+_COMPACTED = re.compile(r"^compacted_upto=(\d+)$")
+# Append-only tables fold their batch folders into one compacted folder
+# once this many batches follow the last compaction, so a reader opens a
+# bounded number of folders however long the stream has run.
+COMPACT_AFTER = 32
 
 
 class BatchFolders:
@@ -43,12 +48,32 @@ class BatchFolders:
         self.fs.rename(staging, self.folder(batch_id))
         return True
 
+    def compactions(self) -> list[int]:
+        return sorted(int(m.group(1)) for n in self.fs.list_names(self.root) if (m := _COMPACTED.match(n)))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def read_all(self, up_to: int | None = None) -> DataFrame:
-        """Union of all batches (up to and including ``up_to``)."""
+        """Union of all batches (up to and including ``up_to``), read from
+        the newest usable compaction plus the batches after it."""
         ids = [b for b in self.batches() if up_to is None or b <= up_to]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self.folder(b) for b in ids])
+        base = [c for c in self.compactions() if up_to is None or c <= up_to]
+        start = base[-1] if base else -1
+        folders = ([f"{self.root}/compacted_upto={start}"] if base else []) + [
+            self.folder(b) for b in ids if b > start
+        ]
+        rest = [b for b in ids if b > start]
+        if len(rest) >= COMPACT_AFTER:
+            target = f"{self.root}/compacted_upto={rest[-1]}"
+            if not self.fs.exists(target):
+                staging = new_staging(self.root)
+                self._read(folders).write.mode("error").parquet(staging)
+                self.fs.rename(staging, target)
+            return self._read([target])
+        return self._read(folders)
 
     def read_latest(self, before: int | None = None) -> DataFrame | None:
         """The newest batch folder (strictly before ``before``), or None."""
