@@ -226,26 +226,36 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def landing_counts(lines_stream: DataFrame) -> DataFrame:
+def landing_counts(lines: DataFrame) -> DataFrame:
     """Lines per file and UTC hour of landing (hour windows are aligned to
-    the epoch, so the session zone does not matter).  No watermark: a late
-    upload still counts in its own hour; the state holds one row per file
-    and hour."""
-    return lines_stream.groupBy("file_name", F.window("landed_at", "1 hour")).agg(
+    the epoch, so the session zone does not matter)."""
+    return lines.groupBy("file_name", F.window("landed_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_lines")
     ).select("file_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
              "n_lines")
 
 
+def merge_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
+    """Add one batch's counts to the stored totals (one row per file and
+    hour, so the merge stays small)."""
+    rows = batch_counts if previous is None else previous.unionByName(batch_counts)
+    return rows.groupBy("file_name", "window_start", "window_end").agg(F.sum("n_lines").alias("n_lines"))
+
+
 def run_landing_counts_stream(lines_stream: DataFrame, state_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Count landed lines per file and hour.  Each micro-batch is counted
+    on its own and added to the stored totals, written as a new version
+    per batch: no watermark drops a late upload (it still counts in its own
+    hour) and no streaming state store is needed."""
     spark = lines_stream.sparkSession
-    snapshots = BatchFolders(spark, f"{state_dir.rstrip('/')}/counts", COUNTS_SCHEMA)
+    totals = BatchFolders(spark, f"{state_dir.rstrip('/')}/counts", COUNTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write(batch, batch_id)
+        if not totals.has(batch_id):
+            totals.write(merge_counts(totals.read_latest(before=batch_id), landing_counts(batch)), batch_id)
 
     return (
-        landing_counts(lines_stream).writeStream.outputMode("complete").foreachBatch(write)
+        lines_stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
