@@ -43,6 +43,12 @@ def events_by_city_date(kept: DataFrame, distinct: bool = False) -> DataFrame:
     counted = kept.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("n"))
     if distinct:
         counted = counted.withColumn("n", F.lit(1).cast("bigint"))
+    return days_from_event_counts(counted)
+
+
+def days_from_event_counts(counted: DataFrame) -> DataFrame:
+    """``(city, date, district, building_state, n)`` event counts -> one row
+    per ``(city, date)`` with the sorted, repeated events."""
     return (
         counted.groupBy("city", "date")
         .agg(F.sort_array(F.collect_list(F.struct("district", "building_state", "n"))).alias("counted"))

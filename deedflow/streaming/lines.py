@@ -24,7 +24,7 @@ from deedflow.session import bounded_broadcast
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.lines import FILE_KEY, with_fields, positional_columns
 from deedflow.sources.manifest import attach_cities
-from deedflow.operators.timeline import build_timeline, random_split
+from deedflow.operators.timeline import build_timeline, days_from_event_counts, random_split, timeline_by_city
 from deedflow.streaming.batch_tables import BatchFolders
 
 HEADS_SCHEMA = T.StructType(
@@ -123,26 +123,116 @@ def tower_candidates(batch: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     )
 
 
+EVENT_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("district", T.StringType()),
+        T.StructField("building_state", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+TEXT_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("release", T.StringType()), T.StructField("file_name", T.StringType()),
+     T.StructField("clean", T.StringType()), *EVENT_COUNTS_SCHEMA.fields]
+)
+QUARANTINE_SCHEMA = T.StructType([TOWER_CANDIDATE_SCHEMA[c] for c in ("release", "file_name", "line_no", "clean", "line")])
+EVENT_KEY = ["city", "date", "district", "building_state"]
+
+
+def _head_texts(heads: DataFrame | None) -> DataFrame | None:
+    return None if heads is None else heads.select(*FILE_KEY, "clean").distinct()
+
+
+def head_changes(old: DataFrame | None, new: DataFrame) -> DataFrame | None:
+    """``(release, file_name, clean, sign)``: +1 for a text no longer a head
+    of its file (its lines count again), -1 for a new head text (its lines
+    stop counting).  Only files that had heads before can have earlier
+    rows, so only their changes matter.  None when nothing changed."""
+    if old is None:
+        return None
+    old_t, new_t = _head_texts(old), _head_texts(new)
+    known = old_t.select(*FILE_KEY).distinct()
+    back = old_t.join(new_t, [*FILE_KEY, "clean"], "left_anti").withColumn("sign", F.lit(1))
+    gone = new_t.join(known, FILE_KEY, "left_semi").join(old_t, [*FILE_KEY, "clean"], "left_anti").withColumn(
+        "sign", F.lit(-1)
+    )
+    changes = bounded_broadcast(back.unionByName(gone))
+    return None if changes.isEmpty() else changes
+
+
 def tower_timeline_batch_writer(spark: SparkSession, manifest_lines: DataFrame, state_dir: str, output_dir: str,
                                 weights=(0.5, 0.5), seed: int = 1):
-    """``foreachBatch`` function: fold a batch into the state, then
-    republish the shard files and the current quarantine."""
-    state = LineStreamState(spark, state_dir, TOWER_CANDIDATE_SCHEMA)
-    quarantine = BatchFolders(
-        spark, f"{state_dir.rstrip('/')}/quarantine",
-        T.StructType([TOWER_CANDIDATE_SCHEMA[c] for c in ("release", "file_name", "line_no", "line")]),
-    )
+    """``foreachBatch`` function keeping the tower timeline incrementally.
+
+    State, each in batch-id folders: per-file heads; per-batch counts of
+    kept, dated lines by ``(file, cleaned text, event)``; per-batch kept
+    lines whose date does not decode; and the running event counts by
+    ``(city, date, district, building type)``.  A batch adds its own counts
+    (minus lines equal to a head of their file).  When a batch changes a
+    file's heads, only earlier lines whose text equals an old or new head
+    text are re-counted, by a broadcast semi-join against the stored text
+    counts.  The documents are rebuilt from the event counts (one row per
+    distinct event) and republished after every batch.
+    """
+    root = state_dir.rstrip("/")
+    heads = BatchFolders(spark, f"{root}/heads", HEADS_SCHEMA)
+    texts = BatchFolders(spark, f"{root}/text_counts", TEXT_COUNTS_SCHEMA)
+    events = BatchFolders(spark, f"{root}/event_counts", EVENT_COUNTS_SCHEMA)
+    quarantine = BatchFolders(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        state.update(batch, tower_candidates(batch, manifest_lines), batch_id)
-        kept = state.current(batch_id)
-        quarantine.write(kept.where(F.col("date").isNull()).select(*FILE_KEY, "line_no", "line"), batch_id)
-        docs = random_split(build_timeline(kept.where(F.col("date").isNotNull())), weights, seed)
-        publish_json_shards(docs.select("city", "time_slots", "shard"), output_dir, len(weights))
+        batch = batch.persist()
+        try:
+            old_heads = heads.read_latest(before=batch_id)
+            if not heads.has(batch_id):
+                heads.write(merge_heads(old_heads, batch), batch_id)
+            new_heads = heads.read_latest(before=batch_id + 1)
+            candidates = tower_candidates(batch, manifest_lines)
+            dated = candidates.where(F.col("date").isNotNull())
+            quarantine.write(candidates.where(F.col("date").isNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
+                             batch_id)
+            texts.write(dated.groupBy(*FILE_KEY, "clean", *EVENT_KEY).agg(F.count(F.lit(1)).alias("n")), batch_id)
+            if not events.has(batch_id):
+                fresh = without_heads(
+                    spark.read.schema(TEXT_COUNTS_SCHEMA).parquet(texts.folder(batch_id)), new_heads
+                ).select(*EVENT_KEY, "n")
+                parts = [fresh]
+                previous = events.read_latest(before=batch_id)
+                if previous is not None:
+                    parts.append(previous)
+                changes = head_changes(old_heads, new_heads)
+                if changes is not None:
+                    earlier = texts.read_all(up_to=batch_id - 1)
+                    parts.append(
+                        earlier.join(changes, [*FILE_KEY, "clean"]).select(
+                            *EVENT_KEY, (F.col("n") * F.col("sign")).alias("n")
+                        )
+                    )
+                total = parts[0]
+                for part in parts[1:]:
+                    total = total.unionByName(part)
+                events.write(
+                    total.groupBy(*EVENT_KEY).agg(F.sum("n").alias("n")).where(F.col("n") != 0), batch_id
+                )
+            counts = events.read_latest(before=batch_id + 1)
+            docs = random_split(timeline_by_city(days_from_event_counts(counts)), weights, seed)
+            publish_json_shards(docs.select("city", "time_slots", "shard"), output_dir, len(weights))
+        finally:
+            batch.unpersist()
 
     return write
 
 
+def current_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Kept lines whose date does not decode, as of the latest batch."""
+    root = state_dir.rstrip("/")
+    latest = BatchFolders(spark, f"{root}/heads", HEADS_SCHEMA).read_latest()
+    rows = BatchFolders(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).read_all()
+    kept = rows if latest is None else without_heads(rows, latest)
+    return kept.select(*FILE_KEY, "line_no", "line")
+
+
 def run_tower_timeline_stream(lines_stream: DataFrame, manifest_lines: DataFrame, state_dir: str, output_dir: str,
                               checkpoint: str, trigger: dict | None = None):
     """Start (or resume) the streaming tower timeline; returns the query."""
