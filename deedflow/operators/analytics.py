@@ -288,3 +288,19 @@ def top_tower_districts(kept_with_date: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("city", "rank", "district", "n")
     )
+
+
+def tower_unit_price_by_city_month(kept_priced: DataFrame) -> DataFrame:
+    """Per city and month of the sale date: number of kept tower sales with
+    a positive unit price, their exact median and their mean unit price.
+    ``percentile`` keeps distinct prices with counts per group and merges
+    partial buffers, so a busy city-month costs memory by distinct prices."""
+    return (
+        kept_priced.where(F.col("unit_price_NTD") > 0)
+        .groupBy("city", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile(F.col("unit_price_NTD"), 0.5).alias("median_unit_price"),
+            F.avg("unit_price_NTD").alias("avg_unit_price"),
+        )
+    )

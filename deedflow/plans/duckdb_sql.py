@@ -497,3 +497,8 @@ SELECT serial_num,
   arg_max_null(total_price_NTD, (r_rank, r_day, release, line_no)) AS total_price_NTD,
   count(*) AS n_versions
 FROM ordered GROUP BY serial_num""".replace("\n, ordered AS", ",\nordered AS", 1))
+
+TOWER_UNIT_PRICE_BY_CITY_MONTH_SQL = _with("""
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n,
+  CAST(quantile_cont(unit_price_NTD, 0.5) AS DOUBLE) AS median_unit_price, avg(unit_price_NTD) AS avg_unit_price
+FROM strict WHERE date IS NOT NULL AND unit_price_NTD > 0 GROUP BY ALL""")

@@ -347,6 +347,11 @@ def tower_share_by_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.tower_share_by_city_year(_feed(spark, tables_dir).data_with_city())
 
 
+def tower_unit_price_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly count, median and mean unit price of kept tower sales per city."""
+    return analytics.tower_unit_price_by_city_month(tl.strict_kept_priced(_feed(spark, tables_dir)))
+
+
 def floor_distribution_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.floor_distribution_by_city(_feed(spark, tables_dir).data_with_city())
 

@@ -204,6 +204,12 @@ def tower_timeline_staged_header(staged: DataFrame, output_dir: str, weights=DEF
     return publish_timeline(docs, output_dir, len(weights), text_dates=True)
 
 
+def strict_kept_priced(feed: Feed) -> DataFrame:
+    """Typed kept rows with a date and their unit price."""
+    kept = filter_towers_strict(normalize_transactions(feed.data_with_city()))
+    return kept.where(F.col("date").isNotNull()).select("city", "date", "district", "unit_price_NTD")
+
+
 def lenient_kept_with_date(feed: Feed) -> DataFrame:
     """Typed kept rows that have a date (the lenient timeline's input)."""
     return strict_kept(feed).where(F.col("date").isNotNull())
