@@ -23,7 +23,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,8 @@ from deedflow.operators.transactions import (
     is_strict_tower,
     normalize_transactions,
 )
-from deedflow.schema import TEXT_TIMELINE_SCHEMA, TIMELINE_SCHEMA, TRANSACTION_COLUMNS
-from deedflow.session import materialize, scratch_path
+from deedflow.schema import TEXT_TIMELINE_SCHEMA, TIMELINE_SCHEMA
+from deedflow.session import materialize
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.feed import Feed
 from deedflow.sources.lines import FILE_KEY
@@ -232,27 +232,3 @@ def full_history_timeline(feed: Feed, weights=DEFAULT_WEIGHTS, seed=DEFAULT_SEED
     raw = lenient_kept_with_date(feed).select(*cols)
     staged = staged_strict_kept(feed.staged).where(F.col("date").isNotNull()).select(*cols)
     return sharded_timeline(raw.unionByName(staged), weights, seed)
-
-
-def fresh_output(spark: SparkSession, name: str) -> str:
-    """A new output folder under the session's checkpoint folder."""
-    return scratch_path(spark, name)
-
-
-__all__ = [
-    "TRANSACTION_COLUMNS",
-    "strict_kept",
-    "strict_kept_checked",
-    "header_kept",
-    "scan_csv_staged",
-    "staged_strict_kept",
-    "staged_header_kept",
-    "sharded_timeline",
-    "tower_timeline",
-    "tower_timeline_lenient",
-    "tower_timeline_header",
-    "tower_timeline_staged",
-    "tower_timeline_staged_header",
-    "tower_timeline_by_year",
-    "full_history_timeline",
-]

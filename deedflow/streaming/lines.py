@@ -24,7 +24,7 @@ from deedflow.session import bounded_broadcast
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.lines import FILE_KEY, with_fields, positional_columns
 from deedflow.sources.manifest import attach_cities
-from deedflow.operators.timeline import build_timeline, days_from_event_counts, random_split, timeline_by_city
+from deedflow.operators.timeline import days_from_event_counts, random_split, timeline_by_city
 from deedflow.streaming.batch_tables import BatchFolders
 
 HEADS_SCHEMA = T.StructType(
