@@ -92,3 +92,15 @@ def test_staged_csv_round_trip(spark, sf0001):
             assert (row[26] or None) == data[key].note_clean
             assert "," not in row[26]
             assert row[28] == by_key[key].city
+
+
+def test_streamed_member_lines_match_whole_split():
+    from deedflow.sources.archives import iter_member_lines, member_lines
+
+    samples = [b"", b"a", b"a\n", b"a\r\nb\r\n", b"a\rb\n\n", "﻿甲,乙\r\n丙".encode(), b"\n\n"]
+    for data in samples:
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("m.csv", data)
+        with zipfile.ZipFile(io.BytesIO(buf.getvalue())) as z:
+            assert list(iter_member_lines(z, "m.csv")) == member_lines(data), data
