@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow.schema import STAGED_SCHEMA
 from deedflow.sources.lines import FILE_KEY, data_lines, file_heads
-from deedflow.sources.manifest import attach_cities
+from deedflow.sources.manifest import checked_city, file_cities
 from deedflow.sources.tables import DEAL_LINES, MANIFEST_LINES, RELEASE_ARCHIVES, STAGED_DEALS, read_table
 
 
@@ -98,11 +98,13 @@ class Feed:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return file_heads(self.raw_lines)
+        return file_heads(self.raw_lines, cities=file_cities(self.manifest))
 
     @cached_property
     def file_city(self) -> DataFrame:
-        return attach_cities(self.heads.select(*FILE_KEY), self.manifest)
+        """Per-file city (first listing); a file without a listing fails
+        the job that uses it, naming the file."""
+        return self.heads.select(*FILE_KEY, checked_city().alias("city"))
 
     def data(self) -> DataFrame:
         """Data lines parsed by position (``line`` kept)."""

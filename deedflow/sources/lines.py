@@ -26,7 +26,7 @@ FILE_KEY = ["release", "file_name"]
 LINE_KEY = ["release", "file_name", "line_no"]
 
 
-def file_heads(lines: DataFrame) -> DataFrame:
+def file_heads(lines: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """One row per file: ``n_lines``, ``first_no``/``first_line`` and
     ``second_no``/``second_line`` (the two lowest ``line_no``), and
     ``head1``/``head2``, those lines cleaned of a BOM and trailing CR.
@@ -35,6 +35,10 @@ def file_heads(lines: DataFrame) -> DataFrame:
     (broadcast) and picks the line texts with ``max``/``min_by``, both
     partially aggregated before the shuffle, so a file holding a large share
     of all lines costs one row per task.  The result is materialised.
+
+    ``cities`` (one row per listed ``(release, file_name)`` with ``city``,
+    derived from the fixed-size manifests) is joined on in the same job,
+    adding ``city`` and ``listed``.
     """
     firsts = lines.groupBy(*FILE_KEY).agg(
         F.min("line_no").alias("first_no"), F.count(F.lit(1)).alias("n_lines")
@@ -55,6 +59,10 @@ def file_heads(lines: DataFrame) -> DataFrame:
         .withColumn("head1", clean_line("first_line"))
         .withColumn("head2", clean_line("second_line"))
     )
+    if cities is not None:
+        # Manifests do not grow with the feed: the city table is bounded.
+        listed = F.broadcast(cities.select(*FILE_KEY, "city").withColumn("listed", F.lit(True)))
+        heads = heads.join(listed, FILE_KEY, "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
     return bounded_broadcast(heads)
 
 

@@ -75,6 +75,16 @@ def file_cities(manifest_lines: DataFrame, listing: str = "first") -> DataFrame:
     )
 
 
+def checked_city(city: str = "city", listed: str = "listed"):
+    """``city``, or an error naming the release and file when the file has
+    no listing in its release's manifest."""
+    return F.when(
+        ~F.col(listed),
+        F.raise_error(F.concat(F.lit("file absent from its release's manifest: release "),
+                               F.col("release"), F.lit(", file "), F.col("file_name"))),
+    ).otherwise(F.col(city))
+
+
 def attach_cities(files: DataFrame, manifest_lines: DataFrame, listing: str = "first", required: bool = True) -> DataFrame:
     """Add ``city`` to a per-file table (one row per ``(release, file_name)``).
 
