@@ -6,6 +6,8 @@ files write them to a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,11 +243,12 @@ def merge_release_into_history(spark: SparkSession, tables_dir: str, history_dir
     feed = _feed(spark, tables_dir)
     history_dir = history_dir or scratch_path(spark, "history")
     rows = feed.data_with_city()
-    seasons = rows.where(F.col("release").rlike(r"^[0-9]{3}S[1-4]\z"))
-    others = rows.where(~F.col("release").rlike(r"^[0-9]{3}S[1-4]\z"))
-    merge_into_history(spark, history_dir, seasons)
-    v = merge_into_history(spark, history_dir, others)
-    again = merge_into_history(spark, history_dir, seasons)
+    landed = sorted({r.release for r in feed.heads.select("release").distinct().collect()})
+    seasons = [r for r in landed if re.fullmatch(r"[0-9]{3}S[1-4]", r)]
+    others = [r for r in landed if r not in seasons]
+    merge_into_history(spark, history_dir, rows.where(F.col("release").isin(seasons)), seasons)
+    v = merge_into_history(spark, history_dir, rows.where(F.col("release").isin(others)), others)
+    again = merge_into_history(spark, history_dir, rows.where(F.col("release").isin(seasons)), seasons)
     if again != v:
         raise RuntimeError("merging an already merged release wrote a new history version")
     current, _, _ = read_history(spark, history_dir)
