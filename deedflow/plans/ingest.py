@@ -80,17 +80,19 @@ def staged_rows(feed: Feed) -> DataFrame:
     return out.withColumn("note", remove_ascii_commas("note"))
 
 
-def write_staged_csv(feed: Feed, output_dir: str) -> DataFrame:
+def write_staged_csv(feed: Feed, output_dir: str, verify: bool = False) -> DataFrame:
     """One staged CSV per landed sales file under
     ``<output_dir>/release=<r>/file_name=<f>/``; returns the written rows as
     ``(release, file_name, line_no, note_clean, city)``.
 
-    A file must be one CSV, so each file is written by one task, in
-    ``line_no`` order.  The written files are read back and counted before
-    they replace earlier output.
+    The rows are parsed once and stored as Parquet (they are both written
+    out and returned).  A file must be one CSV, so each file is written by
+    one task, in ``line_no`` order.  With ``verify`` the staged files are
+    read back and counted before they replace earlier output (a full read
+    of the CSV; off by default for large feeds).
     """
     spark = feed.spark
-    rows = materialize(staged_rows(feed))
+    rows = materialize(staged_rows(feed), "staged-rows")
     staging = new_staging(output_dir)
     body = rows.repartition("release", "file_name").sortWithinPartitions("release", "file_name", "line_no")
     renamed = body.select("release", "file_name", *[F.col(c).alias(h) for c, h in zip(
@@ -106,13 +108,11 @@ def write_staged_csv(feed: Feed, output_dir: str) -> DataFrame:
         .option("nullValue", "")
         .csv(staging)
     )
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in STAGED_HEADER])
-    back = (
-        spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", False)
-        .csv(staging)
-    ).count()
-    expected = rows.count()
-    if back != expected:
-        raise RuntimeError(f"staged CSV read back {back} rows, expected {expected}")
+    if verify:
+        schema = T.StructType([T.StructField(h, T.StringType()) for h in STAGED_HEADER])
+        back = spark.read.schema(schema).option("header", True).option("escape", '"').csv(staging).count()
+        expected = rows.count()
+        if back != expected:
+            raise RuntimeError(f"staged CSV read back {back} rows, expected {expected}")
     swap_in(spark, staging, output_dir)
     return rows.select("release", "file_name", "line_no", F.col("note").alias("note_clean"), "city")

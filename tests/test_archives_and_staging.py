@@ -68,7 +68,10 @@ def test_scan_archives_line_count(spark, sf0001):
 
 def test_staged_csv_round_trip(spark, sf0001):
     out = tempfile.mkdtemp(prefix="staged-")
-    written = jobs.write_staged_csv(spark, sf0001, out)
+    from deedflow.plans.ingest import write_staged_csv
+    from deedflow.sources.feed import Feed
+
+    written = write_staged_csv(Feed.open(spark, sf0001), out, verify=True)
     by_key = {(r.release, r.file_name, r.line_no): r for r in written.collect()}
     data = {(r.release, r.file_name, r.line_no): r for r in jobs.clean_notes(spark, sf0001).collect()}
     assert set(by_key) == set(data)
