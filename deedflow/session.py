@@ -68,3 +68,11 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     df.write.mode("error").parquet(path)
     small = spark.read.parquet(path)
     return F.broadcast(small) if stored_bytes(spark, path) <= max_bytes else small
+
+
+def broadcast_within(df: DataFrame, stored_paths: list[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of ``df`` when the stored tables it is derived from
+    (and no larger than) total at most ``max_bytes``; no job is run."""
+    spark = df.sparkSession
+    total = sum(stored_bytes(spark, p) for p in stored_paths)
+    return F.broadcast(df) if total <= max_bytes else df

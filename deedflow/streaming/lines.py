@@ -20,7 +20,7 @@ from deedflow.functions.dates import roc_date
 from deedflow.operators.transactions import is_strict_tower
 from deedflow.functions.floors import floor_count
 from deedflow.schema import TIMELINE_SCHEMA
-from deedflow.session import bounded_broadcast
+from deedflow.session import broadcast_within
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.lines import FILE_KEY, with_fields, positional_columns
 from deedflow.sources.manifest import attach_cities
@@ -48,14 +48,15 @@ def merge_heads(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def heads_by_file(heads: DataFrame) -> DataFrame:
-    """One row per file with ``head1`` and ``head2``, marked for broadcast
-    within its size bound."""
+    """One row per file with ``head1`` and ``head2``.  ``heads`` is a stored
+    heads version (at most two rows per file); the pivot is smaller still,
+    so it is broadcast when the stored version is within the bound."""
     pivot = heads.groupBy(*FILE_KEY).agg(
         F.min_by("clean", "line_no").alias("head1"),
         F.max_by("clean", "line_no").alias("head2"),
         F.count(F.lit(1)).alias("_n"),
     ).withColumn("head2", F.when(F.col("_n") > 1, F.col("head2"))).drop("_n")
-    return bounded_broadcast(pivot)
+    return broadcast_within(pivot, heads.inputFiles())
 
 
 def without_heads(candidates: DataFrame, heads: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def head_changes(old: DataFrame | None, new: DataFrame) -> DataFrame | None:
     gone = new_t.join(known, FILE_KEY, "left_semi").join(old_t, [*FILE_KEY, "clean"], "left_anti").withColumn(
         "sign", F.lit(-1)
     )
-    changes = bounded_broadcast(back.unionByName(gone))
+    changes = broadcast_within(back.unionByName(gone), old.inputFiles() + new.inputFiles())
     return None if changes.isEmpty() else changes
 
 
