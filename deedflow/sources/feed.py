@@ -33,7 +33,7 @@ def _snapshot(spark: SparkSession, tables_dir: str) -> tuple:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     key = []
-    for name in (DEAL_LINES, MANIFEST_LINES):
+    for name in (DEAL_LINES, MANIFEST_LINES, STAGED_DEALS, RELEASE_ARCHIVES):
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if not fs.exists(path):

@@ -20,10 +20,10 @@ from deedflow.functions.dates import roc_date
 from deedflow.operators.transactions import is_strict_tower
 from deedflow.functions.floors import floor_count
 from deedflow.schema import TIMELINE_SCHEMA
-from deedflow.session import broadcast_within
+from deedflow.session import bounded_broadcast, broadcast_within
 from deedflow.sinks.publish import publish_json_shards, read_published
 from deedflow.sources.lines import FILE_KEY, with_fields, positional_columns
-from deedflow.sources.manifest import attach_cities
+from deedflow.sources.manifest import checked_city, file_cities
 from deedflow.operators.timeline import days_from_event_counts, random_split, timeline_by_city
 from deedflow.streaming.batch_tables import BatchFolders
 
@@ -108,16 +108,30 @@ TOWER_CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def tower_candidates(batch: DataFrame, manifest_lines: DataFrame) -> DataFrame:
+def listed_cities(manifest_lines: DataFrame) -> DataFrame:
+    """First-listing city per listed file, materialised once; manifests do
+    not grow with the feed, so it is broadcast."""
+    return bounded_broadcast(file_cities(manifest_lines).withColumn("listed", F.lit(True)))
+
+
+def tower_candidates(batch: DataFrame, cities: DataFrame) -> DataFrame:
     """Lines of a batch kept by the typed test, with city and date (raw
-    line kept only where the date does not decode)."""
+    line kept only where the date does not decode).  ``cities`` comes from
+    :func:`listed_cities`; a file of the batch without a listing fails the
+    batch, naming the file."""
     parsed = with_fields(batch).select(*FILE_KEY, "line_no", "line", *positional_columns())
     kept = parsed.where(
         F.col("district").isNotNull()
         & is_strict_tower(F.col("main_use"), F.col("building_state"), floor_count("total_floor"))
     ).withColumn("date", roc_date("trans_date"))
-    files = attach_cities(batch.select(*FILE_KEY).distinct(), manifest_lines)
-    return kept.join(files, FILE_KEY).select(
+    files = (
+        batch.select(*FILE_KEY).distinct()
+        .join(cities, FILE_KEY, "left")
+        .withColumn("listed", F.coalesce(F.col("listed"), F.lit(False)))
+        .select(*FILE_KEY, checked_city().alias("city"))
+    )
+    # At most one row per listed file (others fail the batch): broadcast.
+    return kept.join(F.broadcast(files), FILE_KEY).select(
         *FILE_KEY, "line_no", clean_line("line").alias("clean"),
         F.when(F.col("date").isNull(), F.col("line")).alias("line"),
         "city", "date", "district", "building_state",
@@ -177,6 +191,7 @@ def tower_timeline_batch_writer(spark: SparkSession, manifest_lines: DataFrame,
     distinct event) and republished after every batch.
     """
     root = state_dir.rstrip("/")
+    cities = listed_cities(manifest_lines)
     heads = BatchFolders(spark, f"{root}/heads", HEADS_SCHEMA)
     texts = BatchFolders(spark, f"{root}/text_counts", TEXT_COUNTS_SCHEMA)
     events = BatchFolders(spark, f"{root}/event_counts", EVENT_COUNTS_SCHEMA)
@@ -189,7 +204,7 @@ def tower_timeline_batch_writer(spark: SparkSession, manifest_lines: DataFrame,
             if not heads.has(batch_id):
                 heads.write(merge_heads(old_heads, batch), batch_id)
             new_heads = heads.read_latest(before=batch_id + 1)
-            candidates = tower_candidates(batch, manifest_lines)
+            candidates = tower_candidates(batch, cities)
             dated = candidates.where(F.col("date").isNotNull())
             quarantine.write(candidates.where(F.col("date").isNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
                              batch_id)

@@ -72,3 +72,21 @@ def test_timeline_writer_recounts_when_heads_arrive_late(spark):
         (dt.date(2019, 5, 21), [("第2區", "住宅大樓"), ("第2區", "住宅大樓")]),
     ]
     assert [r.line for r in current_quarantine(spark, f"{root}/state").collect()] == [bad]
+
+
+def test_timeline_writer_fails_on_unlisted_file(spark):
+    import datetime as dt
+
+    import pytest
+
+    from deedflow.streaming.lines import tower_timeline_batch_writer
+
+    root = tempfile.mkdtemp(prefix="stream-unlisted-")
+    manifest = spark.createDataFrame([("R1", 0, "a_deals_a.csv,x,甲城市買賣資料")], "release string, line_no bigint, line string")
+    write = tower_timeline_batch_writer(spark, manifest, f"{root}/state", f"{root}/out")
+    batch = spark.createDataFrame(
+        [("R1", "q_deals_a.csv", 0, "x", dt.datetime(2020, 1, 1))],
+        "release string, file_name string, line_no bigint, line string, landed_at timestamp",
+    )
+    with pytest.raises(Exception, match="release R1, file q_deals_a.csv"):
+        write(batch, 0)
