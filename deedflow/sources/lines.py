@@ -228,3 +228,18 @@ def read_landed_text(spark, paths: Sequence[str] | str, release: str | None = No
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+
+
+def read_landed_csv_inferred(spark, paths: Sequence[str] | str) -> DataFrame:
+    """Landed CSV files read with column names from their first line and
+    types inferred by Spark; the second header line stays as a data row
+    (with text in every column, so numeric columns infer as text), and the
+    date columns stay text.  Inference costs an extra pass over the files,
+    so the jobs use the positional reader instead; this is for looking at
+    files of unknown layout."""
+    df = (
+        spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
+        .csv(paths if isinstance(paths, str) else list(paths))
+    )
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in ("trans_date", "交易年月日") else F.col(f"`{c}`")
+                       for c in df.columns])

@@ -41,3 +41,16 @@ def test_landed_text_round_trip(spark):
         got.setdefault((r.release, r.file_name), []).append(r.line)
     assert got == {k: [t.lstrip("﻿") for t in v] for k, v in by_file.items()}
     assert lines.where(F.col("line_no").isNull()).count() == 0
+
+
+def test_inferred_csv_keeps_second_header_line_as_data(spark):
+    from deedflow.sources.lines import read_landed_csv_inferred
+
+    root = tempfile.mkdtemp(prefix="inferred-")
+    texts = [t for _, name, _, t, _ in golden_lines() if name == "b_deals_a.csv"]
+    with open(os.path.join(root, "b_deals_a.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(texts) + "\n")
+    df = read_landed_csv_inferred(spark, os.path.join(root, "b_deals_a.csv"))
+    assert df.columns[0] == "鄉鎮市區"
+    assert df.count() == len(texts) - 1
+    assert df.where(F.col("鄉鎮市區") == "district").count() >= 1
