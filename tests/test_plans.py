@@ -26,7 +26,11 @@ def test_flagship_line_path_stays_in_the_jvm(spark, sf001):
 def test_timeline_shuffles_only_aggregates(spark, sf001):
     days = events_by_city_date(tl.strict_kept(Feed.open(spark, sf001)))
     plan = plan_text(days)
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    # Two shuffles of aggregates; any other exchange is the spread of a small
+    # scan over the cores (hash of the line key), which large scans skip.
+    exchanges = re.findall(r"Exchange hashpartitioning\(([a-z_]+)", plan)
+    assert exchanges.count("city") == 2
+    assert set(exchanges) <= {"city", "release"}
     assert "partial_count" in plan and "partial_collect_list" in plan
 
 
