@@ -2,12 +2,13 @@
 
 Serial numbers and ``(city, trimmed address)`` keys form a bipartite graph;
 its connected components are the properties.  Components are found by
-alternating min-label propagation (serial -> address -> serial) with
-DataFrame joins and aggregations; every round is checkpointed into the
-session's shared checkpoint folder, so lineage stays short and a lost
-executor costs at most one round.  Each round is two shuffles of the edge
-table; the number of rounds follows the graph diameter, which for address
-sharing is small.
+min-label propagation (serial -> address -> serial) plus pointer jumping
+(a serial also takes its label's label), as DataFrame joins and
+aggregations.  Every round is written to the session's shared checkpoint
+folder, so lineage stays short and a lost executor costs at most one
+round.  Each round shuffles the shared-address edges and the labels; with
+pointer jumping the number of rounds grows with the logarithm of the
+longest chain of shared addresses.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from deedflow.session import materialize
 
-MAX_ROUNDS = 200
 
 
 def property_edges(data_with_city: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def property_edges(data_with_city: DataFrame) -> DataFrame:
     )
 
 
-def connected_serials(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_serials(edges: DataFrame) -> DataFrame:
     """``(serial_num, group_id)``: the smallest serial number of the
     component each serial belongs to.
 
@@ -49,16 +49,24 @@ def connected_serials(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     )
     links = shared.select("serial_num", "city", "address")
     labels = materialize(shared.groupBy("serial_num").agg(F.min("label").alias("label")), "labels")
-    for _ in range(max_rounds):
+    # Labels only ever decrease, so the loop ends; it runs until a round
+    # changes nothing, however long a chain of shared addresses is.
+    while True:
         by_address = links.join(labels, "serial_num").groupBy("city", "address").agg(F.min("label").alias("label"))
         proposed = (
             links.join(by_address, ["city", "address"]).groupBy("serial_num").agg(F.min("label").alias("proposed"))
         )
+        stepped = labels.join(proposed, "serial_num").select(
+            "serial_num", F.col("label").alias("before"), F.least("label", "proposed").alias("label")
+        )
+        # Pointer jumping: a serial also takes its label's label (both lie in
+        # its component), which halves long chains every round.
+        of_label = stepped.select(F.col("serial_num").alias("label"), F.col("label").alias("jump"))
         updated = materialize(
-            labels.join(proposed, "serial_num").select(
+            stepped.join(of_label, "label", "left").select(
                 "serial_num",
-                F.least("label", "proposed").alias("label"),
-                (F.col("proposed") < F.col("label")).alias("changed"),
+                F.least("label", F.coalesce("jump", "label")).alias("label"),
+                (F.least("label", F.coalesce("jump", "label")) < F.col("before")).alias("changed"),
             ),
             "labels",
         )
@@ -66,8 +74,6 @@ def connected_serials(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         labels = updated.drop("changed")
         if n_changed == 0:
             break
-    else:
-        raise RuntimeError(f"property linking did not converge in {max_rounds} rounds")
     serials = edges.select("serial_num").distinct()
     return serials.join(labels, "serial_num", "left").select(
         "serial_num", F.coalesce(F.col("label"), F.col("serial_num")).alias("group_id")
