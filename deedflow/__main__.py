@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"deedflow-{args.job}").getOrCreate()
+    # Batch runs need no web UI; it would only open a port.
+    spark = SparkSession.builder.appName(f"deedflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
         result.write.mode("error").format(args.format).save(args.out)
