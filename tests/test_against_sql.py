@@ -35,7 +35,8 @@ def test_job_matches_sql(spark, sf0001, name):
 
 
 ODD = ["drop_header_lines", "scan_csv_typed", "join_manifest_city", "filter_towers_strict", "filter_towers_contains",
-       "tower_timeline_lenient", "union_feeds", "feed_quality_report", "scan_csv_staged", "manifest_coverage"]
+       "tower_timeline_lenient", "union_feeds", "feed_quality_report", "scan_csv_staged", "manifest_coverage",
+       "price_outliers", "duplicate_lines", "release_overlap", "link_same_property", "full_history_timeline"]
 
 
 def odd_dir() -> str:
