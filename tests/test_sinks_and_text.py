@@ -54,3 +54,31 @@ def test_inferred_csv_keeps_second_header_line_as_data(spark):
     assert df.columns[0] == "鄉鎮市區"
     assert df.count() == len(texts) - 1
     assert df.where(F.col("鄉鎮市區") == "district").count() >= 1
+
+
+def test_check_output_failures(spark):
+    """Made-up published folders: a missing shard, bad JSON, a repeated
+    city and a wrong total each fail the check; an empty shard passes."""
+    import pytest
+
+    from deedflow.sinks.publish import check_output
+
+    def folder(files):
+        out = tempfile.mkdtemp(prefix="published-")
+        for name, text in files.items():
+            with open(os.path.join(out, name), "w", encoding="utf-8") as f:
+                f.write(text)
+        return out
+
+    good = folder({"result-part1.json": '{"city":"甲城市","time_slots":[]}\n', "result-part2.json": ""})
+    assert {r.file_name: r.n_docs for r in check_output(spark, good, 2, 1).collect()} == {
+        "result-part1.json": 1, "result-part2.json": 0}
+    with pytest.raises(AssertionError, match="lacks result-part2.json"):
+        check_output(spark, folder({"result-part1.json": '{"city":"甲城市"}\n'}), 2, 1)
+    with pytest.raises(AssertionError, match="not JSON"):
+        check_output(spark, folder({"result-part1.json": "{oops\n", "result-part2.json": ""}), 2, 1)
+    with pytest.raises(AssertionError, match="more than once"):
+        check_output(spark, folder({"result-part1.json": '{"city":"甲城市"}\n',
+                                    "result-part2.json": '{"city":"甲城市"}\n'}), 2, 2)
+    with pytest.raises(AssertionError, match="expected 3"):
+        check_output(spark, good, 2, 3)
