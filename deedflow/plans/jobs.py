@@ -130,43 +130,53 @@ def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def floor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded floor count of every data line (typed rule)."""
     return analytics.floor_counts(_feed(spark, tables_dir).data())
 
 
 def floor_counts_first_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floor count of the text before the first 層 (header rule)."""
     return analytics.floor_counts_first_token(_feed(spark, tables_dir).data())
 
 
 def roc_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated Gregorian date of every data line's ROC date."""
     return analytics.roc_dates(_feed(spark, tables_dir).data())
 
 
 def roc_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unvalidated Gregorian date text of every data line's ROC date."""
     return analytics.roc_date_texts(_feed(spark, tables_dir).data())
 
 
 def roc_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gregorian year and the month and day text of every ROC date."""
     return analytics.roc_date_part_columns(_feed(spark, tables_dir).data())
 
 
 def parse_dates(spark: SparkSession, tables_dir: str, pattern: str = "yyyy-M-d") -> DataFrame:
+    """Midnight UTC of the header reading's date texts, parsed with ``pattern``."""
     return analytics.parse_dates(analytics.roc_date_texts(_feed(spark, tables_dir).data()), pattern)
 
 
 def format_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded dates written as ``yyyyMMdd``."""
     return analytics.format_dates(analytics.roc_dates(_feed(spark, tables_dir).data()))
 
 
 def clean_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes with ASCII commas removed."""
     return analytics.clean_notes(_feed(spark, tables_dir).data())
 
 
 def normalize_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines with a district, plus decoded floors and date."""
     data = _feed(spark, tables_dir).data()
     return transactions.normalize_transactions(data).select(*LINE_KEY, *TRANSACTION_COLUMNS, "total_floor_trans", "date")
 
 
 def filter_towers_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines kept by the typed reading's exact tower tests."""
     data = _feed(spark, tables_dir).data()
     kept = transactions.filter_towers_strict(transactions.normalize_transactions(data))
     return kept.select(*LINE_KEY, "district", "building_state", "main_use", "total_floor", "total_floor_trans",
@@ -174,21 +184,25 @@ def filter_towers_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bind_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key fields of every data line read by its file's own header names."""
     feed = _feed(spark, tables_dir)
     return transactions.bind_header(feed.lines, feed.heads)
 
 
 def filter_towers_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header-bound data lines kept by the substring tower tests."""
     feed = _feed(spark, tables_dir)
     return transactions.filter_towers_contains(transactions.bind_header(feed.lines, feed.heads))
 
 
 def variant_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines kept by exactly one of the two readings."""
     feed = _feed(spark, tables_dir)
     return transactions.variant_disagreements(feed.lines, feed.heads)
 
 
 def undecodable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct floor and date texts that fail to decode, with counts."""
     return analytics.undecodable_values(_feed(spark, tables_dir).data())
 
 
@@ -196,20 +210,24 @@ def undecodable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose first line deviates from the standard header layout."""
     return analytics.header_drift(_feed(spark, tables_dir).heads)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file line, header and malformed-value counts."""
     feed = _feed(spark, tables_dir)
     return analytics.feed_quality_report(feed.lines, feed.heads)
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-line texts occurring more than once in the feed."""
     feed = _feed(spark, tables_dir)
     return analytics.duplicate_lines(src.drop_header_lines(feed.raw_lines, feed.heads))
 
 
 def release_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales present in several releases, with price changes."""
     return analytics.release_overlap(_feed(spark, tables_dir).data())
 
 
@@ -217,22 +235,27 @@ def release_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unit_price_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-price count, mean, minimum and maximum per city and district."""
     return analytics.unit_price_by_district(_feed(spark, tables_dir).data_with_city())
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales far (in median absolute deviations) from their district's median price."""
     return analytics.price_outliers(_feed(spark, tables_dir).data_with_city())
 
 
 def approx_unit_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 unit price per city."""
     return analytics.approx_unit_price_quantiles(_feed(spark, tables_dir).data_with_city())
 
 
 def approx_distinct_serials_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct sales per city."""
     return analytics.approx_distinct_serials_by_city(_feed(spark, tables_dir).data_with_city())
 
 
 def link_same_property(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of sales linked through shared addresses."""
     return linking.link_same_property(_feed(spark, tables_dir).data_with_city())
 
 
@@ -259,29 +282,35 @@ def merge_release_into_history(spark: SparkSession, tables_dir: str, history_dir
 
 
 def events_by_city_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept sales of each city and day as one sorted event list."""
     kept = tl.strict_kept(_feed(spark, tables_dir))
     return timeline.events_by_city_date(kept)
 
 
 def timeline_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's day groups nested into a date-ordered timeline."""
     kept = tl.strict_kept(_feed(spark, tables_dir))
     return timeline.build_timeline(kept)
 
 
 def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct kept events per city, date, district and building type."""
     return timeline.distinct_events(tl.strict_kept(_feed(spark, tables_dir)))
 
 
 def order_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept sales in date order with a gapless position."""
     return timeline.order_by_date(tl.strict_kept(_feed(spark, tables_dir)))
 
 
 def random_split(spark: SparkSession, tables_dir: str, weights=(0.5, 0.5), seed: int = 1) -> DataFrame:
+    """Seeded, reproducible shard of every city document."""
     docs = timeline.build_timeline(tl.strict_kept(_feed(spark, tables_dir)))
     return timeline.random_split(docs.select("city"), weights, seed).select("city", "draw", "shard")
 
 
 def json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city timeline as one compact JSON text."""
     return timeline.json_documents(timeline.build_timeline(tl.strict_kept(_feed(spark, tables_dir))))
 
 
@@ -291,11 +320,13 @@ def tower_timeline(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def tower_timeline_distinct(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The flagship timeline with identical events merged."""
     return tl.tower_timeline(_feed(spark, tables_dir), output_dir or scratch_path(spark, "tower_timeline_distinct"),
                              distinct=True)
 
 
 def tower_timeline_lenient(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The flagship timeline, kept sales with undecodable dates quarantined."""
     published, _ = tl.tower_timeline_lenient(
         _feed(spark, tables_dir), output_dir or scratch_path(spark, "tower_timeline_lenient")
     )
@@ -303,24 +334,29 @@ def tower_timeline_lenient(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def tower_timeline_header(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The header reading's timeline, published with text dates."""
     return tl.tower_timeline_header(_feed(spark, tables_dir), output_dir or scratch_path(spark, "tower_timeline_header"))
 
 
 def tower_timeline_staged(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The staged typed reading's timeline, published."""
     return tl.tower_timeline_staged(_feed(spark, tables_dir).staged,
                                     output_dir or scratch_path(spark, "tower_timeline_staged"))
 
 
 def tower_timeline_staged_header(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The staged header reading's timeline, published."""
     return tl.tower_timeline_staged_header(_feed(spark, tables_dir).staged,
                                            output_dir or scratch_path(spark, "tower_timeline_staged_header"))
 
 
 def tower_timeline_by_year(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One timeline document per city and year, written as JSON Lines."""
     return tl.tower_timeline_by_year(_feed(spark, tables_dir), output_dir or scratch_path(spark, "tower_timeline_by_year"))
 
 
 def full_history_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One timeline per city over staged history and raw feed."""
     return tl.full_history_timeline(_feed(spark, tables_dir))
 
 
@@ -334,19 +370,23 @@ def check_output(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def tower_counts_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept tower sales and districts per city and month."""
     return analytics.tower_counts_by_city_month(tl.lenient_kept_with_date(_feed(spark, tables_dir)))
 
 
 def tower_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly kept tower sales per city with a running total."""
     monthly = analytics.tower_counts_by_city_month(tl.lenient_kept_with_date(_feed(spark, tables_dir)))
     return analytics.tower_running_totals(monthly)
 
 
 def top_tower_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five districts of each city with the most kept tower sales."""
     return analytics.top_tower_districts(tl.lenient_kept_with_date(_feed(spark, tables_dir)))
 
 
 def tower_share_by_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of residential sales in towers per city and year."""
     return analytics.tower_share_by_city_year(_feed(spark, tables_dir).data_with_city())
 
 
@@ -356,6 +396,7 @@ def tower_unit_price_by_city_month(spark: SparkSession, tables_dir: str) -> Data
 
 
 def floor_distribution_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of decoded floor counts per city."""
     return analytics.floor_distribution_by_city(_feed(spark, tables_dir).data_with_city())
 
 
