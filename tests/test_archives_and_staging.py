@@ -107,3 +107,15 @@ def test_streamed_member_lines_match_whole_split():
             z.writestr("m.csv", data)
         with zipfile.ZipFile(io.BytesIO(buf.getvalue())) as z:
             assert list(iter_member_lines(z, "m.csv")) == member_lines(data), data
+
+
+def test_ingest_rerun_replaces_release_folders(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="ingest-rerun-")
+    first = jobs.ingest_releases(spark, sf0001, out).count()
+    second = jobs.ingest_releases(spark, sf0001, out).count()
+    assert first == second > 0
+    releases = sorted(n for n in os.listdir(out) if n.startswith("release="))
+    assert releases and all(os.path.isdir(os.path.join(out, n)) for n in releases)
+    # The earlier folders were moved aside, not deleted.
+    aside = [d for d, _, files in os.walk(os.path.join(out, "_replaced")) if any(f.endswith(".parquet") for f in files)]
+    assert aside
