@@ -304,3 +304,24 @@ def tower_unit_price_by_city_month(kept_priced: DataFrame) -> DataFrame:
             F.avg("unit_price_NTD").alias("avg_unit_price"),
         )
     )
+
+
+def sales_by_release_city(data_with_city: DataFrame) -> DataFrame:
+    """Per release and city: data lines, lines with a district, kept tower
+    sales (typed reading) and kept tower sales whose date does not decode.
+    One pass with partial aggregation; a completeness check of each release
+    before its timeline is published."""
+    date = roc_date("trans_date")
+    floors = floor_count("total_floor")
+    kept = F.col("district").isNotNull() & F.coalesce(
+        (F.col("main_use") == RESIDENTIAL_USE)
+        & F.col("building_state").startswith(RESIDENTIAL_TOWER)
+        & (floors >= TOWER_MIN_FLOORS),
+        F.lit(False),
+    )
+    return data_with_city.groupBy("release", "city").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("district").alias("n_with_district"),
+        F.count_if(kept).alias("n_kept"),
+        F.count_if(kept & date.isNull()).alias("n_kept_bad_date"),
+    )

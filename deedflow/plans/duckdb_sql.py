@@ -502,3 +502,11 @@ TOWER_UNIT_PRICE_BY_CITY_MONTH_SQL = _with("""
 SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n,
   CAST(quantile_cont(unit_price_NTD, 0.5) AS DOUBLE) AS median_unit_price, avg(unit_price_NTD) AS avg_unit_price
 FROM strict WHERE date IS NOT NULL AND unit_price_NTD > 0 GROUP BY ALL""")
+
+SALES_BY_RELEASE_CITY_SQL = _with(f"""
+SELECT release, city, count(*) AS n_lines, count(district) AS n_with_district,
+  count(*) FILTER (WHERE district IS NOT NULL AND main_use = '住家用' AND starts_with(building_state, '住宅大樓')
+                   AND {_floor('total_floor')} >= 13) AS n_kept,
+  count(*) FILTER (WHERE district IS NOT NULL AND main_use = '住家用' AND starts_with(building_state, '住宅大樓')
+                   AND {_floor('total_floor')} >= 13 AND {_roc_date('trans_date')} IS NULL) AS n_kept_bad_date
+FROM dc GROUP BY release, city""")

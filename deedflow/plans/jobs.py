@@ -395,6 +395,11 @@ def tower_unit_price_by_city_month(spark: SparkSession, tables_dir: str) -> Data
     return analytics.tower_unit_price_by_city_month(tl.strict_kept_priced(_feed(spark, tables_dir)))
 
 
+def sales_by_release_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines, kept tower sales and kept sales with undecodable dates per release and city."""
+    return analytics.sales_by_release_city(_feed(spark, tables_dir).data_with_city())
+
+
 def floor_distribution_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of decoded floor counts per city."""
     return analytics.floor_distribution_by_city(_feed(spark, tables_dir).data_with_city())
