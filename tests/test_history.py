@@ -53,3 +53,13 @@ def test_merging_a_release_twice_changes_nothing(spark):
     current, merged, version = read_history(spark, history)
     assert version == 2 and sorted(r.release for r in merged.collect()) == ["108S1", "108S2"]
     assert [(r.release, r.unit_price_NTD, r.n_versions) for r in current.collect()] == [("108S2", 120, 2)]
+
+
+def test_same_publication_day_is_ordered_by_token(spark):
+    # 109S2 is published the day after 2020-06-30, the same day as 20200701.
+    folder = write_releases(spark, tempfile.mkdtemp(prefix="hist-"), {
+        "20200701": [("S1", 2)],
+        "109S2": [("S1", 1)],
+    })
+    rows = {r.serial_num: r for r in jobs.merge_release_into_history(spark, folder).collect()}
+    assert (rows["S1"].release, rows["S1"].unit_price_NTD, rows["S1"].n_versions) == ("20200701", 2, 2)
