@@ -3,10 +3,15 @@ the folder of the tables and returns one row per document, page or vector."""
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import code_search, mixing, url_filter
+from deedflow.llm import code_search, mixing, packing, token_files, url_filter
+from deedflow.llm.tokens import crc32_of_ids
+from deedflow.session import scratch_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -15,6 +20,34 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@F.pandas_udf("long")
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    return ids.map(crc32_of_ids)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's pieces lie in sequences of 2,048 tokens."""
+    pieces = packing.tokenized_pieces(
+        _table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048
+    )
+    digests = pieces.select("doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(digests, capacity=2048)
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files and list what the files hold."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(
+        _table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, path=path
+    )
+    return token_files.read_token_files(spark, path)
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix weighted 5, 2, 1 takes."""
     sized = mixing.document_sizes(_table(spark, sf_dir, "documents"))
