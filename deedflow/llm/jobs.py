@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import code_search, mixing, packing, token_files, url_filter
+from deedflow.llm import code_search, jaccard_join, mixing, packing, token_files, url_filter
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -48,6 +48,11 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, sf_dir, "documents"), words=4, percent=85)
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix weighted 5, 2, 1 takes."""
     sized = mixing.document_sizes(_table(spark, sf_dir, "documents"))
