@@ -91,7 +91,9 @@ def top_k_by_hamming(codes: DataFrame, queries: DataFrame, k: int = 10, bits: in
             .select("query_id", "query", "s.segment", "s.value", F.explode(flips).alias("flip"))
             .select("query_id", "query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         )
-        seen = probes.join(index, ["segment", "value"]).select("query_id", "query", "code")
+        # Probes grow with the radius far beyond what the planner expects of
+        # a few queries, so they must not be broadcast.
+        seen = probes.hint("merge").join(index, ["segment", "value"]).select("query_id", "query", "code")
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
         hits = (
