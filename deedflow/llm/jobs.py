@@ -6,10 +6,10 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import code_search, jaccard_join, mixing, packing, token_files, url_filter
+from deedflow.llm import code_search, jaccard_join, mixing, packing, token_files, toxicity, url_filter
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -61,6 +61,19 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five, by a checksum of its id, never teaches."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned without the held-out ones."""
+    scores = toxicity.score_toxicity(
+        _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), teaches=~held_out()
+    )
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest sign codes of every hundredth vector."""
     codes = code_search.sign_codes(_table(spark, sf_dir, "embeddings"))

@@ -43,23 +43,37 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word (a run of bytes other than ASCII white space, A-Z
-    lower-cased), and where each text's words start and the last one's end."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word: a run of bytes of one text of which none
+    is set in ``apart`` (by default ASCII white space)."""
     n = len(data)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     own = bounds[:-1][bounds[:-1] < n]
     first[own] = inside[own]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * _power(_BASE, n), dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` hashes any spans of ``data``."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * _power(_BASE, len(data)), dtype=np.uint64)])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans, alike for spans equal but for the case of A-Z."""
+    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each white-space separated word, and where each text's words
+    start and the last one's end."""
+    if len(data) == 0:
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    starts, ends = word_spans(data, bounds)
+    return span_hashes(running_hash(data), starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
