@@ -50,12 +50,12 @@ def longest_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> Co
 
 def _characters(rows: DataFrame, order: int) -> DataFrame:
     """One row per character of ``text`` with ``c`` and its contexts
-    ``x1 .. x<order>``, the preceding 1 .. order characters."""
+    ``x0 .. x<order>``, the preceding 0 .. order characters."""
     padded = F.concat(F.lit(START * order), F.col("text"))
     return rows.withColumn("padded", padded).withColumn(
         "at", F.explode(F.sequence(F.lit(order + 1), F.length("padded")))
     ).select(
-        *[c for c in rows.columns if c != "text"], F.expr("substr(padded, at, 1)").alias("c"),
+        *[c for c in rows.columns if c != "text"], F.expr("substr(padded, at, 1)").alias("c"), F.expr("substr(padded, at, 0)").alias("x0"),
         *[F.expr(f"substr(padded, at - {k}, {k})").alias(f"x{k}") for k in range(1, order + 1)],
     )
 
@@ -65,7 +65,7 @@ def train_models(labelled: DataFrame, order: int) -> DataFrame:
     distinct number under allowed (``a``) and blocked (``b``) URLs, and a map
     from follower to its two counts."""
     chars = _characters(labelled, order)
-    contexts = F.explode(F.array(F.lit(""), *[F.col(f"x{k}") for k in range(1, order + 1)])).alias("context")
+    contexts = F.explode(F.array(*[f"x{k}" for k in range(order + 1)])).alias("context")
     grams = chars.select("allowed", "c", contexts).groupBy("context", "c").agg(
         F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b")
     )
@@ -83,10 +83,10 @@ def _score(rows: DataFrame, models: DataFrame, order: int) -> DataFrame:
     scored = _characters(rows.select("row", "text"), order)
     prob = {side: F.lit(1.0 / 256) for side in "ab"}
     for k in range(order + 1):
-        own = (models.where(F.length("context") == k) if k else models.where("context = ''")).select(
+        own = models.where(F.length("context") == k).select(
             F.col("context").alias("key"), F.struct("a", "b", "next").alias("m")
         )
-        scored = scored.join(bounded_broadcast(own), F.col("key") == (F.col(f"x{k}") if k else F.lit("")), "left")
+        scored = scored.join(bounded_broadcast(own), F.col("key") == F.col(f"x{k}"), "left")
         new = []
         for side in "ab":
             seen = F.coalesce(F.element_at("m.next", F.col("c"))[side], F.lit(0))
