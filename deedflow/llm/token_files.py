@@ -3,7 +3,7 @@
 A 64-bit word holds a 4-bit selector and as many ids as fit into the other
 60 bits at one width.  An id of more than 60 bits is escaped: its word only
 announces it and the next word is the id itself.  A block holds whole
-documents.  Every 4,096 ids of a block start a new word, whose position the
+documents.  Every 16,384 ids of a block start a new word, whose position the
 block lists, so readers can decode any run of ids, and all of them with
 vector operations.
 
@@ -31,7 +31,7 @@ from deedflow.llm.tokens import encoder, slices
 #: Ids per word and their width in bits, by selector; selector 0 escapes.
 PACKINGS = [(1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7),
             (10, 6), (12, 5), (15, 4), (20, 3), (30, 2), (60, 1)]
-RUN = 4096
+RUN = 1 << 14
 BLOCK_SCHEMA = "part int, block int, first long, doc_ids array<long>, lengths array<long>, runs array<int>, words binary"
 
 
@@ -39,11 +39,17 @@ def encode_run(ids: np.ndarray) -> np.ndarray:
     """One run of unsigned ids as 64-bit words, each packed as full as it
     can be; the last word is filled up with zeros."""
     n = len(ids)
-    values = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])
-    selector = np.zeros(n, np.int64)
-    for s, (count, width) in enumerate(PACKINGS, start=1):
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(width) != 0)])
-        selector[wide[count : count + n] == wide[:n]] = s
+    values = np.concatenate([ids, np.zeros(60, ids.dtype)]).astype(np.uint64)
+    selector = (values[:n] >> np.uint64(60) == 0).astype(np.int64)
+    for s, (count, width) in enumerate(PACKINGS[1:], start=2):
+        fits, joined = values < np.uint64(1 << width), 1
+        while joined < count:  # fits[i]: the next ``joined`` ids are narrow enough
+            more = min(joined, count - joined)
+            fits = fits[: len(fits) - more] & fits[more:]
+            joined += more
+        if not fits[:n].any():
+            break  # a denser packing would need even narrower ids
+        selector[fits[:n]] = s
     counts = np.array([1] + [c for c, _ in PACKINGS])
     following = (np.arange(n) + counts[selector]).tolist()
     starts, at = [], 0

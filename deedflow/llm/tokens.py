@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept per generation of a worker's memory; two generations are held.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 #: Bytes of text turned into ids at a time.
 SLICE_BYTES = 4 << 20
 
@@ -29,7 +29,8 @@ _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
 class _Words(dict):
-    """Word to its ids as little-endian uint32 bytes."""
+    """Word, with the white space before it, to its ids as little-endian
+    uint32 bytes."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -38,6 +39,8 @@ class _Words(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.older: dict = {}
+        self.drops_space = self.encode(" a\n") == self.encode("a")
+        self.newline = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -45,7 +48,12 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self.encode(word)
+            # A comma or full stop after a letter is a token of its own, but
+            # not after a letter whose lower case ends in a combining mark.
+            if word[-1] in ",." and word[-2:-1].lower().isalpha():
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                ids = self.encode(word)
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -56,7 +64,19 @@ class _Words(dict):
             self.clear()
         if _SEPARATORS.search(text):
             return self.encode(text)
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        words = text.split()
+        if self.drops_space:
+            return b"".join(map(self.__getitem__, words))
+        if len(words) != text.count(" ") + text.count("\n") + 1:
+            return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        # Only single spaces and line ends part the words.
+        found = []
+        for line in text.split("\n"):
+            found.append(self.newline)
+            first, *others = line.split(" ")
+            found.append(self[first])
+            found += [self[" " + word] for word in others]
+        return b"".join(found[1:])
 
 
 _LOADED: dict[str, _Words] = {}
