@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import code_search, jaccard_join, mixing, packing, token_files, toxicity, url_filter
+from deedflow.llm import code_search, jaccard_join, mixing, packing, repeated_text, token_files, toxicity, url_filter
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -74,6 +74,12 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without text repeated elsewhere."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest sign codes of every hundredth vector."""
     codes = code_search.sign_codes(_table(spark, sf_dir, "embeddings"))

@@ -57,13 +57,15 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _SPACE)
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def running_hash(data: np.ndarray) -> np.ndarray:
-    """Sums from which :func:`span_hashes` hashes any spans of ``data``."""
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * _power(_BASE, len(data)), dtype=np.uint64)])
+def running_hash(data: np.ndarray, exact: bool = False) -> np.ndarray:
+    """Sums from which :func:`span_hashes` hashes any spans of ``data``;
+    unless ``exact``, A-Z count as a-z."""
+    values = data + np.uint64(1) if exact else _LOWER[data]
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power(_BASE, len(data)), dtype=np.uint64)])
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of byte spans, alike for spans equal but for the case of A-Z."""
+    """Hashes of byte spans, equal for equal spans wherever they start."""
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
