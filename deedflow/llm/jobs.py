@@ -8,8 +8,9 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from deedflow.llm import code_search, jaccard_join, mixing, packing, repeated_text, token_files, toxicity, url_filter
+from deedflow.llm import code_search, jaccard_join, main_text, mixing, packing, repeated_text, token_files, toxicity, url_filter, vector_links
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -25,11 +26,22 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _ids_crc32(ids: pd.Series) -> pd.Series:
     return ids.map(crc32_of_ids)
 
 
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all vectors at cosine 0.9."""
+    return vector_links.link_vectors(_table(spark, sf_dir, "embeddings"), cosine=0.9)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    text = main_text.extracted_text("html").alias("text")
+    return _table(spark, sf_dir, "pages").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's pieces lie in sequences of 2,048 tokens."""
     pieces = packing.tokenized_pieces(
