@@ -22,7 +22,8 @@ a text that very many documents share burdens no single task.
 
 Edge cases: a null text is empty; texts of fewer than 200 bytes repeat
 nothing; texts are compared as UTF-8 bytes, and a removed stretch may end
-inside a character; repeated rows are copies and are removed as such.
+inside a character, whose other bytes the remaining text then lacks too;
+repeated rows are copies and are removed as such.
 """
 
 from __future__ import annotations
@@ -218,9 +219,9 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed``, ``n_spans`` and ``kept_sha256``; columns of these names in
-    the input are replaced."""
+    """``docs`` with ``kept`` (the remaining text), ``n_bytes``,
+    ``n_removed``, ``n_spans`` and ``kept_sha256`` (of the remaining bytes);
+    columns of these names in the input are replaced."""
     made = ["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     carried = [c for c in docs.columns if c not in made]
     spans = bounded_broadcast(repeated_spans(docs).withColumnRenamed("text_id", "_text_id").withColumnRenamed("spans", "_spans"))
@@ -236,9 +237,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                         kept.append(data[at:start])
                         at = end
                     kept = b"".join([*kept, data[at:]])
-                    rows.append((kept, len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
+                    rows.append((kept.decode(errors="ignore"), len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
                 values = list(zip(*rows)) or [()] * 5
-                types = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
+                types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
                 yield pa.record_batch(
                     [*[part.column(c) for c in carried], *[pa.array(v, t) for v, t in zip(values, types)]],
                     names=[*carried, *made],
@@ -246,5 +247,5 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carried).schema)
     return joined.select(*carried, "_spans").mapInArrow(
-        cut, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        cut, f"{schema}, kept string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

@@ -186,12 +186,15 @@ def fit_linear(features: list[list[int]], length: np.ndarray, p: np.ndarray, siz
     return weights.astype(float), float(bias)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, teaches: Column, sample_rows: int = 20_000) -> DataFrame:
-    """``doc_id, score`` for every row of ``doc_id, text``.
+def score_toxicity(
+    scored: DataFrame, labels: DataFrame, teaches: Column, sample_rows: int = 20_000, carried: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """The ``carried`` columns and the ``score`` of every row of ``scored``,
+    which holds ``doc_id`` and ``text``.
 
     ``labels`` holds ``doc_id, toxic``; ``teaches`` is a condition on
     ``doc_id`` that a row has to meet to be learned from in any way."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = scored.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = materialize(
         labels.where(teaches & F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max("toxic").cast("int").alias("toxic")),
@@ -235,6 +238,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, teaches: Column, sample_r
     def score(part: pa.RecordBatch) -> pa.RecordBatch:
         row, term = beginnings(part.column("text"), terms)
         total = bias + weights[-1] * length_feature(part.column("text")) + np.bincount(row, weights=weights[term], minlength=part.num_rows)
-        return pa.record_batch([part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))], names=["doc_id", "score"])
+        return pa.record_batch(
+            [*[part.column(c) for c in carried], pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))], names=[*carried, "score"]
+        )
 
-    return docs.mapInArrow(_per_slice(score), "doc_id long, score double")
+    kept = scored.select(*carried)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    return scored.select(*dict.fromkeys([*carried, "text"])).mapInArrow(_per_slice(score), f"{schema}, score double")
