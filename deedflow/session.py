@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Stored (compressed Parquet) size under which a materialised dimension is
-# broadcast; beyond it the join falls back to a shuffle join.  Per-file and
-# manifest tables hold one row per file, far below it.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Size of its values under which a materialised dimension is broadcast; beyond
+# it the join falls back to a shuffle join.  Stored files say little about it:
+# repetitive text shrinks a hundredfold in Parquet.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -59,15 +59,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def value_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take as text, in one pass over it."""
+    row = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return int(df.agg(F.sum(row.cast("long"))).first()[0] or 0)
+
+
 def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialise a derived dimension and hint a broadcast only when its
-    stored size is within ``max_bytes``; otherwise it is returned unhinted
-    and Spark plans a shuffle join."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "dimension")
-    df.write.mode("error").parquet(path)
-    small = spark.read.parquet(path)
-    return F.broadcast(small) if stored_bytes(spark, path) <= max_bytes else small
+    values take at most ``max_bytes``; otherwise it is returned unhinted and
+    Spark plans a shuffle join."""
+    small = materialize(df, "dimension")
+    return F.broadcast(small) if value_bytes(small) <= max_bytes else small
 
 
 def broadcast_within(df: DataFrame, stored_paths: list[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
