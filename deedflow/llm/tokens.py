@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept per generation of a worker's memory; two generations are held.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 #: Bytes of text turned into ids at a time.
 SLICE_BYTES = 4 << 20
 
