@@ -156,17 +156,18 @@ def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text = np.repeat(text, count)
             at = place + bounds[text]
             first, later = buckets[at], buckets[at + HALF]
-            known = names.often(mixed(first) + later)
+            whole = mixed(first * np.uint64(3) + later)
+            known = names.often(whole)
             own = ids.view(np.uint64)[text]
             yield pa.record_batch(
-                [_signed(np.where(known, own, first)), _signed(later), pa.array(ids[text]), pa.array(place), pa.array(known)],
-                names=["bucket", "later", "text_id", "start", "known"],
+                [_signed(np.where(known, own, whole)), pa.array(ids[text]), pa.array(place.astype(np.int32)), pa.array(known)],
+                names=["bucket", "text_id", "start", "known"],
             )
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``text_id, spans`` of the texts that hold repeated strings; spans are
-    ``start, end`` in bytes, and may touch and overlap."""
+    ``start, end`` in bytes, in order, with a gap between any two."""
     texts = docs.select(text_id(), F.coalesce("text", F.lit("")).alias("text"))
     found = texts.mapInArrow(
         _find_stretches, "key long, content long, text_id long, start long, windows long, known boolean"
@@ -188,36 +189,39 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     windows = (
         texts.join(bounded_broadcast(edges), F.col("text_id") == F.col("e_text_id")).select("text_id", "text", "edges")
-        .mapInArrow(_find_windows, "bucket long, later long, text_id long, start long, known boolean")
-        .withColumn("recurs", F.expr("known or count(*) over (partition by bucket, later) > 1"))
-        .where("recurs")
+        .mapInArrow(_find_windows, "bucket long, text_id long, start int, known boolean")
+        .withColumn("recurs", F.expr("known or count(*) over (partition by bucket) > 1"))
+        .where("recurs").select("text_id", "start", F.lit(1).alias("windows"))
     )
-    # Windows that start side by side make one span.
-    runs = windows.select("text_id", "start").distinct().withColumn(
-        "run", F.expr("start - row_number() over (partition by text_id order by start)")
-    ).groupBy("text_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
-    spans = judged.where("recurs").select("text_id", "start", (F.col("start") + F.col("windows") - 1 + LENGTH).alias("end"))
-    return spans.unionByName(runs.select("text_id", "start", "end")).groupBy("text_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
+    spans = judged.where("recurs").select("text_id", F.col("start").cast("int"), F.col("windows").cast("int")).unionByName(windows)
+    return spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")).mapInArrow(
+        _merge, "text_id long, spans array<struct<start:int,end:int>>"
     )
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make spans of one text that touch or overlap one."""
+    for batch in batches:
+        spans, ends, starts, stops = batch.column("spans"), [0], [], []
+        bounds = spans.offsets.to_numpy() - spans.offsets[0].as_py()
+        first = spans.flatten().field("start").to_numpy()
+        last = first + spans.flatten().field("windows").to_numpy() - 1 + LENGTH
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            order = np.argsort(first[a:b], kind="stable")
+            start, stop = first[a:b][order], np.maximum.accumulate(last[a:b][order])
+            new = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
+            starts.append(start[new])
+            stops.append(stop[np.append(new[1:], len(stop)) - 1])
+            ends.append(ends[-1] + len(new))
+        merged = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, stops)], names=["start", "end"])
+        yield pa.record_batch([batch.column("text_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), merged)], names=["text_id", "spans"])
+
+
 def text_id() -> Column:
     """Equal texts have equal ids; a null text counts as empty."""
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")
 
 
-def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Spans in order, with those that touch or overlap made one."""
-    found: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], max(end, found[-1][1]))
-        else:
-            found.append((start, end))
-    return found
-
-
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (the remaining text), ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept_sha256`` (of the remaining bytes);
@@ -232,7 +236,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 rows = []
                 for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
-                    data, at, kept, gone = (text or "").encode(), 0, [], merged(spans)
+                    data, at, kept, gone = (text or "").encode(), 0, [], [(s["start"], s["end"]) for s in spans or []]
                     for start, end in gone:
                         kept.append(data[at:start])
                         at = end
