@@ -60,7 +60,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return np.zeros(len(lengths), dtype=np.int64)
     if budget >= total:
         return counts.copy()
-    take = np.array([int(c) * budget // total for c in counts.tolist()], dtype=np.int64)
+    spread = max(0, budget - FIT_WINDOW // 2)
+    take = np.array([int(c) * spread // total for c in counts.tolist()], dtype=np.int64)
     left = budget - int((lengths * take).sum())
     for i in np.argsort(-lengths, kind="stable"):
         if left <= FIT_WINDOW:
@@ -71,7 +72,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     # Reachable sums as the bits of one integer; counts are split into powers
     # of two, and each step is kept to walk back from the best sum.
     mask, reach, steps = (1 << (left + 1)) - 1, 1, []
-    for i in np.argsort(lengths, kind="stable"):
+    for i in np.random.default_rng(11).permutation(len(lengths)):
         length, free, part = int(lengths[i]), int(counts[i] - take[i]), 1
         while 0 < length <= left and free > 0 and part * length <= left and not reach >> left & 1:
             n = min(part, free)

@@ -16,8 +16,8 @@ are no inputs.  Mining and the classifier are fitted on at most
 ``sample_rows`` texts; votes are counted over all.
 
 Edge cases: a null or empty text has no word and gets the score of a text
-without any evidence; without a known toxic and a known clean row every
-score is 0.
+without any evidence; if the known rows show no word that tells toxic texts
+from clean ones, every score is next to 0.
 """
 
 from __future__ import annotations
@@ -166,24 +166,25 @@ def length_feature(column: pa.Array) -> np.ndarray:
     return np.log1p(np.diff(text_bytes(column)[1])) / 5
 
 
-def fit_linear(features: list[list[int]], length: np.ndarray, p: np.ndarray, size: int, rounds: int = 600) -> tuple[np.ndarray, float]:
+def fit_linear(features: list[np.ndarray], length: np.ndarray, p: np.ndarray, size: int, rounds: int = 600) -> tuple[np.ndarray, float]:
     """Weights (the last one for ``length``) and bias of a logistic
     regression on soft labels."""
-    x = np.zeros((len(p), size + 1), np.float32)
-    for i, f in enumerate(features):
-        x[i, f] = 1
-    x[:, size] = length
-    each = np.full(len(p), 1 / max(1, len(p)), np.float32)
-    # Accelerated gradient steps.
-    weights, bias, ahead, ahead_bias = np.zeros(size + 1, np.float32), 0.0, np.zeros(size + 1, np.float32), 0.0
-    step = 4 / (1 + float(((x**2).sum(axis=1) * each).sum()))
+    count = np.array([len(f) for f in features])
+    row = np.repeat(np.arange(len(p)), count)
+    column = np.concatenate([np.asarray(f, np.int64) for f in features])
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        total = np.bincount(row, at[column], len(p)) + at[size] * length + at[size + 1]
+        off = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - p) / len(p)
+        return np.concatenate([np.bincount(column, off[row], size), [off @ length, off.sum()]])
+
+    # Accelerated gradient steps on all weights and, last, the bias.
+    weights, ahead = np.zeros(size + 2), np.zeros(size + 2)
+    step = 4 / (1 + float((count + length**2).mean()))
     for turn in range(rounds):
-        off = (1 / (1 + np.exp(-np.clip(x @ ahead + ahead_bias, -30, 30))) - p) * each
-        new, new_bias = ahead - step * (off @ x + 1e-5 * ahead), ahead_bias - step * float(off.sum())
-        push = turn / (turn + 3)
-        ahead, ahead_bias = new + push * (new - weights), new_bias + push * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights.astype(float), float(bias)
+        new = ahead - step * (gradient(ahead) + 1e-5 * ahead)
+        ahead, weights = new + turn / (turn + 3) * (new - weights), new
+    return weights[:-1], float(weights[-1])
 
 
 def score_toxicity(
@@ -214,7 +215,9 @@ def score_toxicity(
                (("unknown", F.col("toxic").isNull()), ("clean", F.col("toxic") == 0), ("toxic", F.col("toxic") == 1))])
         .orderBy("votes").toPandas()
     )
-    chance = label_model(*[counted[c].to_numpy() for c in ("votes", "unknown", "clean", "toxic")])
+    chance = np.zeros(len(counted))
+    if len(lexicon):
+        chance = label_model(*[counted[c].to_numpy() for c in ("votes", "unknown", "clean", "toxic")])
     posterior = docs.sparkSession.createDataFrame(
         [(int(v), float(c)) for v, c in zip(counted.votes, chance)], "votes long, p double"
     )
