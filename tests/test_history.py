@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from deedflow.operators.history import merge_into_history, read_history
 from deedflow.plans import jobs
 from deedflow.sources.feed import Feed
@@ -63,3 +65,27 @@ def test_same_publication_day_is_ordered_by_token(spark):
     })
     rows = {r.serial_num: r for r in jobs.merge_release_into_history(spark, folder).collect()}
     assert (rows["S1"].release, rows["S1"].unit_price_NTD, rows["S1"].n_versions) == ("20200701", 2, 2)
+
+
+def test_release_landed_again_adds_its_new_and_changed_lines(spark):
+    first = write_releases(spark, tempfile.mkdtemp(prefix="hist-"), {"curr": [("S1", 100), ("S3", 5)]})
+    again = write_releases(spark, tempfile.mkdtemp(prefix="hist-"), {"curr": [("S1", 200), ("S3", 5), ("S2", 7)]})
+    history = tempfile.mkdtemp(prefix="history-")
+    assert merge_into_history(spark, history, Feed.open(spark, first).data_with_city()) == 1
+    assert merge_into_history(spark, history, Feed.open(spark, again).data_with_city()) == 2
+    assert merge_into_history(spark, history, Feed.open(spark, again).data_with_city()) == 2
+    assert merge_into_history(spark, history, Feed.open(spark, first).data_with_city()) == 2
+    current, _, _ = read_history(spark, history)
+    assert {r.serial_num: (r.unit_price_NTD, r.n_versions) for r in current.collect()} == {
+        "S1": (200, 2), "S2": (7, 1), "S3": (5, 1),
+    }
+
+
+def test_higher_file_name_wins_at_equal_line_no(spark):
+    folder = write_releases(spark, tempfile.mkdtemp(prefix="hist-"), {"108S1": [("S1", 100)]})
+    rows = Feed.open(spark, folder).data_with_city()
+    other = rows.withColumn("file_name", F.lit("b_deals_a.csv")).withColumn("unit_price_NTD", F.lit(9).cast("long"))
+    for both in (rows.unionByName(other), other.unionByName(rows)):
+        history = tempfile.mkdtemp(prefix="history-")
+        merge_into_history(spark, history, both)
+        assert [(r.unit_price_NTD, r.n_versions) for r in read_history(spark, history)[0].collect()] == [(9, 2)]
