@@ -76,17 +76,16 @@ def header_positions(heads: DataFrame, required: bool = True) -> DataFrame:
     the file.  Returns ``(release, file_name, pos_<column>...)``.
     """
     header = F.split(F.col("head1"), ",", -1)
-    cols = []
-    for name, column in HEADER_FIELDS.items():
-        pos = F.array_position(header, F.lit(name)).cast("int")
-        if required:
-            pos = F.when(
-                pos == 0,
-                F.raise_error(F.concat(F.lit(f"header lacks {name}: release "), F.col("release"),
-                                       F.lit(", file "), F.col("file_name"))),
-            ).otherwise(pos)
-        cols.append((pos - 1).alias(f"pos_{column}"))
-    return heads.select(*FILE_KEY, *cols)
+    positions = {c: F.array_position(header, F.lit(name)).cast("int") for name, c in HEADER_FIELDS.items()}
+    # Every position depends on all names, so the error does not depend on
+    # which columns a job goes on to read.
+    missing = F.concat_ws(", ", *[F.when(positions[c] == 0, F.lit(name)) for name, c in HEADER_FIELDS.items()])
+    lacks = F.raise_error(F.concat(F.lit("header lacks "), missing, F.lit(": release "), F.col("release"),
+                                   F.lit(", file "), F.col("file_name"))).cast("int")
+    return heads.select(*FILE_KEY, *[
+        (F.when(missing != "", lacks).otherwise(pos - 1) if required else pos - 1).alias(f"pos_{c}")
+        for c, pos in positions.items()
+    ])
 
 
 def header_bound_columns(fields: str = "fields") -> list[Column]:
@@ -151,11 +150,3 @@ def variant_disagreements(lines: DataFrame, heads: DataFrame | None = None) -> D
         )
     )
 
-
-
-
-def filter_expr(df: DataFrame, condition: str | Column) -> DataFrame:
-    """Rows satisfying any SQL predicate over the table's columns (the
-    tower tests are one such predicate); Catalyst pushes what it can to the
-    scan."""
-    return df.where(condition)

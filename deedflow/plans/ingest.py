@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 from deedflow.functions.csvtext import BOM, clean_line, csv_fields, remove_ascii_commas
 from deedflow.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from deedflow.session import materialize
+from deedflow.sinks.files import FileSystemOps
 from deedflow.sinks.staged import new_staging, swap_in
 from deedflow.sources.archives import archive_data_lines
 from deedflow.sources.feed import Feed
-from deedflow.sources.lines import parsed_once, positional_columns
+from deedflow.sources.lines import FILE_KEY, drop_header_lines, parsed_once, positional_columns
 
 INGESTED_SCHEMA = T.StructType(
     [
@@ -73,8 +74,8 @@ STAGED_HEADER = [BOM + TRANSACTION_COLUMNS[0], *TRANSACTION_COLUMNS[1:], "city"]
 
 def staged_rows(feed: Feed) -> DataFrame:
     """Data lines as the 28 parsed text fields with clean notes and city."""
-    data = feed.data().select("release", "file_name", "line_no", "line")
-    fields = parsed_once(data, csv_fields(clean_line("line")), "fields").join(feed.file_city, ["release", "file_name"])
+    data = drop_header_lines(feed.lines, feed.heads)
+    fields = parsed_once(data, csv_fields(F.col("clean")), "fields").join(feed.file_city, ["release", "file_name"])
     texts = [F.get(F.col("fields"), i).alias(c) for i, c in enumerate(TRANSACTION_COLUMNS)]
     out = fields.select("release", "file_name", "line_no", *texts, "city")
     return out.withColumn("note", remove_ascii_commas("note"))
@@ -83,7 +84,8 @@ def staged_rows(feed: Feed) -> DataFrame:
 def write_staged_csv(feed: Feed, output_dir: str, verify: bool = False) -> DataFrame:
     """One staged CSV per landed sales file under
     ``<output_dir>/release=<r>/file_name=<f>/``; returns the written rows as
-    ``(release, file_name, line_no, note_clean, city)``.
+    ``(release, file_name, line_no, note_clean, city)``.  A file that holds
+    only headers is staged as its header.
 
     The rows are parsed once and stored as Parquet (they are both written
     out and returned).  A file must be one CSV, so each file is written by
@@ -108,6 +110,10 @@ def write_staged_csv(feed: Feed, output_dir: str, verify: bool = False) -> DataF
         .option("nullValue", "")
         .csv(staging)
     )
+    # A landed file without data lines is staged as its header alone.
+    fs = FileSystemOps(spark, staging)
+    for r in feed.files.join(rows.select(*FILE_KEY).distinct(), FILE_KEY, "left_anti").select(*FILE_KEY).toLocalIterator():
+        fs.create_text(f"{staging}/release={r.release}/file_name={r.file_name}/part-00000.csv", ",".join(STAGED_HEADER) + "\n")
     if verify:
         schema = T.StructType([T.StructField(h, T.StringType()) for h in STAGED_HEADER])
         back = spark.read.schema(schema).option("header", True).option("escape", '"').csv(staging).count()

@@ -45,7 +45,7 @@ def select_files(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
 def scan_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales files of each release with line counts."""
     feed = _feed(spark, tables_dir)
-    return src.scan_directory(feed.raw_lines, feed.heads)
+    return src.scan_directory(feed.raw_lines, feed.files)
 
 
 def head_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,13 +90,13 @@ def join_manifest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_for_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City of each landed file from its last listing, null when unlisted."""
     feed = _feed(spark, tables_dir)
-    return man.manifest_for_files(feed.manifest, feed.heads)
+    return man.manifest_for_files(feed.manifest, feed.files)
 
 
 def manifest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files against manifest listings."""
     feed = _feed(spark, tables_dir)
-    return man.manifest_coverage(feed.manifest, feed.heads)
+    return man.manifest_coverage(feed.manifest, feed.files)
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def merge_release_into_history(spark: SparkSession, tables_dir: str, history_dir
     feed = _feed(spark, tables_dir)
     history_dir = history_dir or scratch_path(spark, "history")
     rows = feed.data_with_city()
-    landed = sorted({r.release for r in feed.heads.select("release").distinct().collect()})
+    landed = sorted({r.release for r in feed.files.select("release").distinct().collect()})
     seasons = [r for r in landed if re.fullmatch(r"[0-9]{3}S[1-4]", r)]
     others = [r for r in landed if r not in seasons]
     merge_into_history(spark, history_dir, rows.where(F.col("release").isin(seasons)), seasons)
@@ -275,7 +275,7 @@ def merge_release_into_history(spark: SparkSession, tables_dir: str, history_dir
     if again != v:
         raise RuntimeError("merging an already merged release wrote a new history version")
     current, _, _ = read_history(spark, history_dir)
-    return current
+    return current.drop("merged_in")
 
 
 # ---------------------------------------------------------------- towers

@@ -42,6 +42,11 @@ class FileSystemOps:
     def create_empty(self, p: str) -> None:
         self.fs.create(self.path(p), True).close()
 
+    def create_text(self, p: str, text: str) -> None:
+        out = self.fs.create(self.path(p), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
     def rename(self, src: str, dst: str) -> None:
         if not self.fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not rename {src} to {dst}")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.schema import STAGED_SCHEMA
-from deedflow.sources.lines import FILE_KEY, data_lines, file_heads
+from deedflow.session import bounded_broadcast
+from deedflow.sources.lines import FILE_KEY, data_lines, file_heads, file_sizes
 from deedflow.sources.manifest import checked_city, file_cities
 from deedflow.sources.tables import DEAL_LINES, MANIFEST_LINES, RELEASE_ARCHIVES, STAGED_DEALS, read_table
 
@@ -101,11 +102,19 @@ class Feed:
     def heads(self) -> DataFrame:
         return file_heads(self.raw_lines, cities=file_cities(self.manifest))
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """Landed files with ``n_lines``, ``city`` and ``listed``, from the
+        key columns of their lines and the manifest."""
+        listed = F.broadcast(file_cities(self.manifest).select(*FILE_KEY, "city").withColumn("listed", F.lit(True)))
+        sizes = file_sizes(self.raw_lines).join(listed, FILE_KEY, "left")
+        return bounded_broadcast(sizes.withColumn("listed", F.coalesce("listed", F.lit(False))))
+
     @cached_property
     def file_city(self) -> DataFrame:
         """Per-file city (first listing); a file without a listing fails
         the job that uses it, naming the file."""
-        return self.heads.select(*FILE_KEY, checked_city().alias("city"))
+        return self.files.select(*FILE_KEY, checked_city().alias("city"))
 
     def data(self) -> DataFrame:
         """Data lines parsed by position (``line`` kept)."""

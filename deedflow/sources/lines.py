@@ -26,36 +26,40 @@ FILE_KEY = ["release", "file_name"]
 LINE_KEY = ["release", "file_name", "line_no"]
 
 
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """``first_no`` and ``n_lines`` of every file, from the key columns."""
+    return lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_no"), F.count(F.lit(1)).alias("n_lines"))
+
+
 def file_heads(lines: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """One row per file: ``n_lines``, ``first_no``/``first_line`` and
     ``second_no``/``second_line`` (the two lowest ``line_no``), and
     ``head1``/``head2``, those lines cleaned of a BOM and trailing CR.
 
-    Pass 1 reads only the key columns; pass 2 joins the per-file minimum back
-    (broadcast) and picks the line texts with ``max``/``min_by``, both
-    partially aggregated before the shuffle, so a file holding a large share
-    of all lines costs one row per task.  The result is materialised.
+    Two passes over the key columns alone find the line numbers with hash
+    aggregates; a third fetches those two lines per file through a broadcast
+    join, so no other line's text is sorted or shuffled.  The result is
+    materialised.
 
     ``cities`` (one row per listed ``(release, file_name)`` with ``city``,
     derived from the fixed-size manifests) is joined on in the same job,
     adding ``city`` and ``listed``.
     """
-    firsts = lines.groupBy(*FILE_KEY).agg(
-        F.min("line_no").alias("first_no"), F.count(F.lit(1)).alias("n_lines")
+    firsts = bounded_broadcast(file_sizes(lines))
+    seconds = (
+        lines.select(*LINE_KEY).join(firsts, FILE_KEY).where(F.col("line_no") > F.col("first_no"))
+        .groupBy(*FILE_KEY).agg(F.min("line_no").alias("second_no"))
+    )
+    numbers = bounded_broadcast(firsts.join(seconds, FILE_KEY, "left"))
+    wanted = numbers.select(*FILE_KEY, F.explode(F.array("first_no", "second_no")).alias("line_no")).where("line_no is not null")
+    last = numbers.agg(F.max(F.coalesce("second_no", "first_no"))).first()[0]
+    texts = bounded_broadcast(
+        lines.select(*LINE_KEY, "line").where(F.col("line_no") <= F.lit(last)).join(bounded_broadcast(wanted), LINE_KEY)
+        .groupBy(*LINE_KEY).agg(F.array_max(F.collect_set("line")).alias("text"))
     )
-    firsts = bounded_broadcast(firsts)
-    later = F.col("line_no") > F.col("first_no")
     heads = (
-        lines.select(*LINE_KEY, "line")
-        .join(firsts, FILE_KEY)
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.any_value("n_lines").alias("n_lines"),
-            F.any_value("first_no").alias("first_no"),
-            F.max(F.when(F.col("line_no") == F.col("first_no"), F.col("line"))).alias("first_line"),
-            F.min(F.when(later, F.col("line_no"))).alias("second_no"),
-            F.min_by(F.when(later, F.col("line")), F.when(later, F.col("line_no"))).alias("second_line"),
-        )
+        numbers.join(texts.withColumnsRenamed({"line_no": "first_no", "text": "first_line"}), [*FILE_KEY, "first_no"], "left")
+        .join(texts.withColumnsRenamed({"line_no": "second_no", "text": "second_line"}), [*FILE_KEY, "second_no"], "left")
         .withColumn("head1", clean_line("first_line"))
         .withColumn("head2", clean_line("second_line"))
     )

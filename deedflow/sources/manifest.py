@@ -105,13 +105,6 @@ def attach_cities(files: DataFrame, manifest_lines: DataFrame, listing: str = "f
     return bounded_broadcast(joined.withColumn("city", city).drop("_listed"))
 
 
-def join_manifest_city(lines: DataFrame, manifest_lines: DataFrame, heads: DataFrame) -> DataFrame:
-    """Every line tagged with its file's city (first listing wins).  Rows are
-    neither added nor removed; a file without a listing is an error."""
-    files = attach_cities(heads.select(*FILE_KEY), manifest_lines)
-    return lines.join(files, FILE_KEY)
-
-
 def manifest_for_files(manifest_lines: DataFrame, heads: DataFrame) -> DataFrame:
     """City of each landed file from its last listing; null when unlisted."""
     files = attach_cities(heads.select(*FILE_KEY), manifest_lines, listing="last", required=False)
