@@ -188,27 +188,39 @@ def unit_price_by_district(data_with_city: DataFrame) -> DataFrame:
     )
 
 
+def exact_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """``keys``, ``name`` and ``n``: the median of each group's ``value``
+    (the mean of the two middle ones if their number is even) and how many
+    there are.
+
+    Equal values are counted before the shuffle; a running count over the
+    distinct ones then finds the middle, which can spill, while an aggregate
+    would hold a group's distinct values in memory."""
+    counted = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_same"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_same").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("_same").over(group)
+    placed = counted.select(*keys, F.col(value).alias("_value"), upto.alias("_upto"), total.alias("_n"))
+    lower = F.min(F.when(2 * F.col("_upto") >= F.col("_n"), F.col("_value")))
+    upper = F.min(F.when(2 * F.col("_upto") > F.col("_n"), F.col("_value")))
+    return placed.groupBy(*keys).agg(((lower + upper) / 2).cast("double").alias(name), F.max("_n").alias("n"))
+
+
 def price_outliers(data_with_city: DataFrame, min_lines: int = 20, threshold: float = 5.0) -> DataFrame:
     """Sales whose unit price is more than ``threshold`` median absolute
     deviations from the median of their (city, district).
-
-    Exact medians use Spark's ``percentile`` aggregate, whose buffer holds
-    distinct values with counts (bounded by the price range, not by rows)
-    and merges partial buffers across tasks.
     """
     # The priced lines feed three aggregations; write them once (slim
     # columns) rather than parse every line three times.
     priced = materialize(_priced(data_with_city).select(*LINE_KEY, "city", "district", "unit_price_NTD"))
-    groups = priced.groupBy("city", "district").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(F.col("unit_price_NTD"), 0.5).alias("median")
-    ).where(F.col("n") >= min_lines)
+    groups = exact_medians(priced, ["city", "district"], "unit_price_NTD", "median").where(F.col("n") >= min_lines)
     # One row per (city, district): broadcast under a size check, so a
     # district holding most sales is never shuffled into one task.
     medians = bounded_broadcast(groups.select("city", "district", "median"))
     with_dev = priced.join(medians, ["city", "district"]).withColumn(
         "dev", F.abs(F.col("unit_price_NTD") - F.col("median"))
     )
-    mads = bounded_broadcast(with_dev.groupBy("city", "district").agg(F.percentile("dev", 0.5).alias("mad")))
+    mads = bounded_broadcast(exact_medians(with_dev, ["city", "district"], "dev", "mad").drop("n"))
     return (
         with_dev.join(mads, ["city", "district"])
         .where((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad")))
@@ -292,18 +304,12 @@ def top_tower_districts(kept_with_date: DataFrame, k: int = 5) -> DataFrame:
 
 def tower_unit_price_by_city_month(kept_priced: DataFrame) -> DataFrame:
     """Per city and month of the sale date: number of kept tower sales with
-    a positive unit price, their exact median and their mean unit price.
-    ``percentile`` keeps distinct prices with counts per group and merges
-    partial buffers, so a busy city-month costs memory by distinct prices."""
-    return (
-        kept_priced.where(F.col("unit_price_NTD") > 0)
-        .groupBy("city", F.trunc("date", "month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(F.col("unit_price_NTD"), 0.5).alias("median_unit_price"),
-            F.avg("unit_price_NTD").alias("avg_unit_price"),
-        )
-    )
+    a positive unit price, their exact median and their mean unit price."""
+    priced = kept_priced.where(F.col("unit_price_NTD") > 0).withColumn("month", F.trunc("date", "month"))
+    means = priced.groupBy("city", "month").agg(F.avg("unit_price_NTD").alias("avg_unit_price"))
+    medians = exact_medians(priced, ["city", "month"], "unit_price_NTD", "median_unit_price")
+    same = medians["city"].eqNullSafe(means["city"]) & medians["month"].eqNullSafe(means["month"])
+    return medians.join(means, same).select(medians["city"], medians["month"], "n", "median_unit_price", "avg_unit_price")
 
 
 def sales_by_release_city(data_with_city: DataFrame) -> DataFrame:

@@ -130,8 +130,7 @@ def tower_candidates(batch: DataFrame, cities: DataFrame) -> DataFrame:
         .withColumn("listed", F.coalesce(F.col("listed"), F.lit(False)))
         .select(*FILE_KEY, checked_city().alias("city"))
     )
-    # At most one row per listed file (others fail the batch): broadcast.
-    return kept.join(F.broadcast(files), FILE_KEY).select(
+    return kept.join(bounded_broadcast(files), FILE_KEY).select(
         *FILE_KEY, "line_no", clean_line("line").alias("clean"),
         F.when(F.col("date").isNull(), F.col("line")).alias("line"),
         "city", "date", "district", "building_state",
