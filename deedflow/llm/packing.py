@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.tokens import encoder, slices
-from deedflow.session import materialize
+from deedflow.session import bounded_broadcast, materialize
 
 GROUP_PIECES = 4096
 
@@ -100,4 +100,4 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .groupBy("_group")
         .applyInPandas(pack, "_row long, sequence_id long, offset long")
     )
-    return pieces.join(placed, "_row").drop("_row")
+    return pieces.join(bounded_broadcast(placed), "_row").drop("_row")
