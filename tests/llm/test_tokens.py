@@ -24,6 +24,17 @@ def whole_ids(name: str, text: str | None, end_id: int) -> np.ndarray:
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], dtype="<u4")
 
 
+def best_fit(lengths: list[int], capacity: int) -> int:
+    """Sequences that best fit needs, longest piece first."""
+    gaps: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        room = [g for g in gaps if g >= length]
+        if room:
+            gaps.remove(min(room))
+        gaps.append((min(room) if room else capacity) - length)
+    return len(gaps)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_ids_equal_whole_text_ids(name):
     words = encoder(tokenizer_file(name))
@@ -74,7 +85,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
             assert offset == at
             at += length
         assert at <= 256
-    assert len(sequences) <= -(-sum(r.length for r in packed) // 256) + 1
+    assert len(sequences) <= best_fit([r.length for r in packed], 256)
 
 
 def test_sum_of_squares_wastes_next_to_nothing():
