@@ -43,7 +43,9 @@ from deedflow.session import bounded_broadcast, materialize
 LENGTH = 200
 HALF, SHORTEST = LENGTH // 2, LENGTH // 8
 #: Names a task remembers to tell repeated strings from new ones.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+#: Bytes of text looked at together; each takes some hundred bytes of memory.
+SLICE_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -117,7 +119,7 @@ def _signed(names: np.ndarray) -> pa.Array:
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, contents = _Met(), _Met()
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             ids = part.column("text_id").to_numpy()
             data, bounds = text_bytes(part.column("text"))
             lengths = np.diff(bounds)
@@ -141,7 +143,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, names = _Met(), _Met()
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             ids = part.column("text_id").to_numpy()
             data, bounds = text_bytes(part.column("text"))
             buckets = half_buckets(running_hash(data, exact=True))
@@ -233,7 +235,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 rows = []
                 for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
                     data, at, kept, gone = (text or "").encode(), 0, [], [(s["start"], s["end"]) for s in spans or []]

@@ -89,14 +89,14 @@ def encoder(path: str) -> _Words:
     return _LOADED[path]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose ``column`` holds about :data:`SLICE_BYTES`."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``column`` holds about ``most`` bytes."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     ends = np.cumsum(sizes)
     lo = 0
     while lo < len(sizes):
         done = int(ends[lo - 1]) if lo else 0
-        hi = max(lo + 1, int(np.searchsorted(ends, done + SLICE_BYTES)))
+        hi = max(lo + 1, int(np.searchsorted(ends, done + most)))
         yield batch.slice(lo, hi - lo)
         lo = hi
 
