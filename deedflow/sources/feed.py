@@ -19,13 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored in few row groups scans in few tasks, leaving the
     per-line parsing on a handful of cores; it is then spread by a hash of
-    the line key (deterministic under retries, no pre-sort as a round-robin
+    the line key or, for archives, the path (deterministic under retries, no pre-sort as a round-robin
     spread needs).  A large table already scans in many more tasks than
     cores and is left as it is, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[c for c in ("release", "file_name", "line_no") if c in df.columns])
+        return df.repartition(cores, *[c for c in ("release", "file_name", "line_no", "path") if c in df.columns])
     return df
 
 
@@ -96,7 +96,7 @@ class Feed:
 
     @cached_property
     def archives(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, RELEASE_ARCHIVES)
+        return spread(read_table(self.spark, self.tables_dir, RELEASE_ARCHIVES))
 
     @cached_property
     def heads(self) -> DataFrame:
