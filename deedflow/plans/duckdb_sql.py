@@ -122,6 +122,11 @@ SELECT release, file_name, CAST(rn AS INTEGER) AS rank, line_no, line FROM (
 ) WHERE rn <= 2
 """
 
+FILE_INDEX_SQL = _with("""
+SELECT r.release, r.file_name, max(r.line) FILTER (WHERE rn = 1) AS head_1, max(r.line) FILTER (WHERE rn = 2) AS head_2,
+       count(*) AS n_lines, any_value(fc.city) AS city
+FROM ranked r JOIN first_city fc USING (release, file_name) GROUP BY r.release, r.file_name""")
+
 DROP_HEADER_LINES_SQL = _with("SELECT release, file_name, line_no, line FROM kept_lines")
 
 SCAN_CSV_TYPED_SQL = _with(rf"""

@@ -48,6 +48,18 @@ def scan_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.scan_directory(feed.raw_lines, feed.files)
 
 
+def file_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one row per landed file with its two head lines, unchanged, its
+    number of lines and its city, for other jobs and streams to read.  A file
+    that its release's manifest lacks is an error.  After more lines have
+    landed, the index is built again into a new folder; that reads the key
+    columns and two lines per file."""
+    feed, path = _feed(spark, tables_dir), output_dir or scratch_path(spark, "file-index")
+    heads = feed.heads.select(*FILE_KEY, F.col("first_line").alias("head_1"), F.col("second_line").alias("head_2"), "n_lines")
+    heads.join(feed.file_city, FILE_KEY).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def head_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two lines of every landed file."""
     feed = _feed(spark, tables_dir)

@@ -14,7 +14,7 @@ from tests.conftest import tables_root
 
 CHECKED = [
     "head_lines", "drop_header_lines", "scan_csv_typed", "split_fields", "scan_manifest", "city_from_description",
-    "join_manifest_city", "manifest_for_files", "manifest_coverage", "city_name_variants", "scan_directory",
+    "join_manifest_city", "manifest_for_files", "manifest_coverage", "city_name_variants", "scan_directory", "file_index",
     "scan_release", "select_files", "scan_csv_staged", "release_catalog", "floor_counts", "floor_counts_first_token",
     "roc_dates", "roc_date_text", "roc_date_parts", "parse_dates", "format_dates", "clean_notes",
     "normalize_transactions", "filter_towers_strict", "bind_header", "filter_towers_contains",
