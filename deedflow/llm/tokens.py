@@ -67,7 +67,7 @@ class _Words(dict):
         words = text.split()
         if self.drops_space:
             return b"".join(map(self.__getitem__, words))
-        if len(words) != text.count(" ") + text.count("\n") + 1:
+        if not words or " ".join(words) != text.replace("\n", " "):
             return b"".join(map(self.__getitem__, _PIECES.findall(text)))
         # Only single spaces and line ends part the words.
         found = []

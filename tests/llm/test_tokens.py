@@ -39,7 +39,8 @@ def best_fit(lengths: list[int], capacity: int) -> int:
 def test_word_by_word_ids_equal_whole_text_ids(name):
     words = encoder(tokenizer_file(name))
     # Made-up texts with white space, marks and letters that split oddly.
-    odd = [" a", "a ", "\n", "\na\n", "a  b", "a\t\tb c", "it's, we'll. I'M", "3.5, 4.", "é, a. \u0301b", "x\u2009y\u3000 z", "a\x85b", "İ, ŉ. ß."]
+    odd = [" a", "a ", "\n", "\na\n", "a  b", "a\t\tb c", "it's, we'll. I'M", "3.5, 4.", "é, a. \u0301b", "x\u2009y\u3000 z", "a\x85b", "İ, ŉ. ß.",
+           " a\tb", "a\n\nb\tc", "a\n\nb\u00a0c", "a\tb \t c"]
     for text in odd + [t or "" for _, t, *_ in documents()]:
         assert words.ids(text) == words.encode(text), text
 
