@@ -4,8 +4,10 @@ Vectors are scaled to length one.  Each lies in the inverted list of its
 nearest coarse centroid, and its residual is coded by one codeword per
 subspace.  A vector probes its own list and every list in which a linked
 vector can reasonably lie: moving by the link distance changes how near two
-centroids are by a known spread, and lists within ``CERTAINTY`` spreads are
-probed.  In a list, distances to the coded members come from lookup tables;
+centroids are by a spread that depends on how much vectors vary along the line
+between them, and lists within ``CERTAINTY`` spreads are probed, but none that
+no linked vector can reach.  Links are missed where linked vectors differ along
+one line in which the others hardly vary.  In a list, distances to the coded members come from lookup tables;
 a member whose coded distance, less its own coding error, is beyond the link
 distance is no candidate.  Candidates are compared by exact cosine in double
 precision, so no link is invented.
@@ -35,7 +37,7 @@ from deedflow.session import materialize
 
 SAMPLE, LIST_MEMBERS, MOST_LISTS = 20_000, 100, 1_000
 SUBSPACES, CODEWORDS = 8, 64
-CERTAINTY = 2.5
+CERTAINTY = 3
 BLOCK_MEMBERS, BLOCK_QUERIES = 1_024, 4_096
 
 
@@ -64,6 +66,12 @@ class Index:
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         residuals = sample - self.coarse[own]
         self.words = [k_means(residuals[:, part], CODEWORDS) for part in self.parts]
+        # Linked vectors differ like the vectors of a list, or evenly in all directions.
+        variances, axes = np.linalg.eigh(residuals.T @ residuals / max((residuals**2).sum(), 1e-300))
+        varied = self.coarse @ (axes * np.sqrt(np.maximum(variances, 0)))
+        between = nearest(self.coarse, self.coarse)
+        spread = np.sqrt(np.maximum(nearest(varied, varied), between / sample.shape[1]))
+        self.margins = 2 * self.reach * np.minimum(CERTAINTY * spread, np.sqrt(between))
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each point."""
@@ -76,10 +84,7 @@ class Index:
     def probes(self, points: np.ndarray) -> np.ndarray:
         """Which lists each point looks into."""
         apart = nearest(points, self.coarse)
-        own = apart.argmin(axis=1)
-        between = np.sqrt(nearest(self.coarse, self.coarse))
-        spread = 2 * self.reach * between[own] / np.sqrt(points.shape[1])
-        return apart - apart.min(axis=1)[:, None] <= CERTAINTY * spread + 1e-9
+        return apart - apart.min(axis=1)[:, None] <= self.margins[apart.argmin(axis=1)] + 1e-9
 
     def candidates(self, queries: np.ndarray, own: int, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
         """Which coded members of a list may be linked with each query."""
