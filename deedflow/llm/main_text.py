@@ -2,8 +2,8 @@
 
 Markup is stripped to lines, one per block element.  Lines of menus,
 headers, footers, side bars, notices, adverts, forms and reader comments,
-told by their elements or the words of their class and id, and lines outside
-a page's article element, where it has one, count as empty.  The text
+told by their elements or the words of their class and id, count as empty; so
+do lines outside article elements if these hold most of the other text.  The text
 lengths of a few neighbouring lines are summed over the page; the main text
 lies between the point where the sums surge and the point where they dive
 for good, and every line with text in between is kept.
@@ -52,20 +52,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """Text of each line and the length that counts for main text."""
-    lines, counts = [], []
+def page_lines(html: str) -> tuple[list[str], list[int], bool]:
+    """Text of each line, the length that counts for main text, and whether
+    article elements hold it."""
+    lines, counts, within = [], [], []
     words: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # name, within an aside, within an article
     aside = article = False
-    has_article = re.search(r"<(?:article|main)\b", html, re.I) is not None
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
             lines.append(text)
-            counts.append(0 if aside or has_article and not article else len(text))
+            counts.append(0 if aside else len(text))
+            within.append(article)
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -98,17 +99,19 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         aside, article = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
     words.append(unescape(html[at:]) if not html.startswith("<", at) else "")
     end_line()
-    return lines, counts
+    in_articles = [n if inside else 0 for n, inside in zip(counts, within)]
+    trusted = 2 * sum(in_articles) > sum(counts)
+    return lines, in_articles if trusted else counts, trusted
 
 
 def main_text(html: str | None) -> str:
     """The lines between surge and dive, one per line of the result."""
-    lines, counts = page_lines(html or "")
+    lines, counts, in_articles = page_lines(html or "")
     length = np.array(counts, dtype=np.int64)
     if not length.any():
         return ""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))
-    quiet = 0 if (length == 0).any() and re.search(r"<(?:article|main)\b", html, re.I) else min(QUIET, int(sums.max()) - 1)
+    quiet = 0 if in_articles and (length == 0).any() else min(QUIET, int(sums.max()) - 1)
     # sums[i] ends with line i, sums[i + WINDOW - 1] starts with it.
     text = length > 0
     surge = np.flatnonzero(text & (sums[WINDOW - 1 :] > quiet))[0]

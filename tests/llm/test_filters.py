@@ -24,6 +24,8 @@ PAGES = [
     ("<div class=menu>a</div><h1>Title</h1><p>" + "word " * 30 + "</p><p>Fin.</p><div id='cookie-notice'>ok</div>",
      "Title\n" + ("word " * 30).strip() + "\nFin."),
     ("<script>var a='</p><p>no'</script><style>p{}</style><!-- <p>no --><p>yes", "yes"),
+    ("<div><p>" + "word " * 30 + "</p></div><ol class=comment-list><li><article>First!</article></ol>", ("word " * 30).strip()),
+    ("<script>'<article>'</script><!-- <main> --><p>text", "text"),
     ("<article><p>cut off in the mid", "cut off in the mid"), ("no markup", "no markup"), ("<nav>only</nav>", ""), ("", ""), (None, ""),
 ]
 
