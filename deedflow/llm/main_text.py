@@ -3,7 +3,9 @@
 Markup is stripped to lines, one per block element.  Lines of menus,
 headers, footers, side bars, notices, adverts, forms and reader comments,
 told by their elements or the words of their class and id, count as empty; so
-do lines outside article elements if these hold most of the other text.  The text
+do lines outside article elements if these hold most of the other text.  A
+block that only its class or id sets aside, but that holds most of the text (of
+the articles, if one lies outside such blocks), is a wrapper and counts.  The text
 lengths of a few neighbouring lines are summed over the page; the main text
 lies between the point where the sums surge and the point where they dive
 for good, and every line with text in between is kept.
@@ -16,6 +18,7 @@ the middle ends there; repeated rows are extracted alike.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -29,6 +32,9 @@ WINDOW = 5
 #: Characters in a window that are no surge yet on pages without an article element.
 QUIET = 40
 
+#: Blocks set aside within each other that are told apart; deeper ones share the fate of those around them.
+MOST_NESTED = 32
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)/?>|<[!?][^>]*>""",
@@ -43,6 +49,10 @@ _ASIDE_WORDS = re.compile(
     r"|related|popup|modal|login|signup|search)(?=$|[\s_-])",
     re.I,
 )
+#: Those that name readers' comments and teasers, which may be longer than the main text.
+_BESIDES_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:comments?|disqus\w*|repl(?:y|ies)|related|sponsor\w*|promo\w*|cookies?|consent)(?=$|[\s_-])", re.I
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -52,20 +62,39 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 
 
+def _wrappers(sizes: list[int], asides: list[tuple[int, ...]], within: list[bool]) -> set[int]:
+    """Blocks that are set aside by name but hold most of the text, of articles
+    alone if one lies outside such blocks.  Block 0 stands for all that its
+    element sets aside, negative ones for comments and teasers, which count
+    only if an article has no other place."""
+    articles = any(inside and not blocks for inside, blocks in zip(within, asides))
+    for besides in (False, True) if any(within) else (False,):
+        held: Counter[int] = Counter()
+        total = 0
+        for size, blocks, inside in zip(sizes, asides, within):
+            if (inside or not articles) and 0 not in blocks and (besides or min(blocks, default=1) > 0):
+                total += size
+                held.update(dict.fromkeys(blocks, size))
+        if total:
+            return {block for block, size in held.items() if 2 * size > total}
+    return set()
+
+
 def page_lines(html: str) -> tuple[list[str], list[int], bool]:
     """Text of each line, the length that counts for main text, and whether
     article elements hold it."""
-    lines, counts, within = [], [], []
+    lines, asides, within = [], [], []
     words: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, within an aside, within an article
-    aside = article = False
+    open_: list[tuple[str, tuple[int, ...], bool]] = []  # name, blocks set aside around it, within an article
+    aside: tuple[int, ...] = ()
+    article, n_blocks = False, 0
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
             lines.append(text)
-            counts.append(0 if aside else len(text))
+            asides.append(aside)
             within.append(article)
 
     at = 0
@@ -83,22 +112,29 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
             if depth is not None:
                 if name in _INLINE and any(n not in _INLINE for n, _, _ in open_[depth:]):
                     continue
-                end_line() if aside and not (open_[depth - 1][1] if depth else False) else None
+                end_line() if aside != (open_[depth - 1][1] if depth else ()) else None
                 del open_[depth:]
         elif name not in _VOID:
             if name not in _INLINE and open_:
                 inner = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] not in _INLINE), None)
                 if inner is not None and (open_[inner][0] == "p" or open_[inner][0] == name and name in _OPEN_ENDED):
                     del open_[inner:]
-            inside, main = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
+            inside, main = (open_[-1][1], open_[-1][2]) if open_ else ((), False)
             marks = " ".join(filter(None, sum(_NAMED.findall(token[4] or ""), ())))
-            beside = name in _ASIDE or name not in ("html", "body", "article", "main") and bool(_ASIDE_WORDS.search(marks))
-            if beside and not inside:
+            if name in _ASIDE:
+                end_line()
+                inside = (0,)
+            elif 0 not in inside and len(inside) < MOST_NESTED and name not in ("html", "body", "article", "main") and _ASIDE_WORDS.search(marks):
                 end_line()
-            open_.append((name, inside or beside, main or name in ("article", "main")))
-        aside, article = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
+                n_blocks += 1
+                inside += (-n_blocks if _BESIDES_WORDS.search(marks) else n_blocks,)
+            open_.append((name, inside, main or name in ("article", "main")))
+        aside, article = (open_[-1][1], open_[-1][2]) if open_ else ((), False)
     words.append(unescape(html[at:]) if not html.startswith("<", at) else "")
     end_line()
+    sizes = [len(line) for line in lines]
+    wrappers = _wrappers(sizes, asides, within)
+    counts = [n if wrappers.issuperset(blocks) else 0 for n, blocks in zip(sizes, asides)]
     in_articles = [n if inside else 0 for n, inside in zip(counts, within)]
     trusted = 2 * sum(in_articles) > sum(counts)
     return lines, in_articles if trusted else counts, trusted

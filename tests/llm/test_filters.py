@@ -25,6 +25,11 @@ PAGES = [
      "Title\n" + ("word " * 30).strip() + "\nFin."),
     ("<script>var a='</p><p>no'</script><style>p{}</style><!-- <p>no --><p>yes", "yes"),
     ("<div><p>" + "word " * 30 + "</p></div><ol class=comment-list><li><article>First!</article></ol>", ("word " * 30).strip()),
+    *((f"<nav>a</nav><div class='{name}'><article><p>Long text.<div class=comments>Me!</div></article><div class=sidebar>b</div></div>", "Long text.")
+      for name in ("has-sidebar", "no-sidebar", "with-ads", "nav-open", "has-comments")),
+    ("<div class=has-sidebar><p>Long text.</p><div class=comments>" + "Me! " * 30 + "</div></div>", "Long text."),
+    ("<div class=has-sidebar><article>Long text.</article></div><article class=card>Card</article>", "Long text.\nCard"),
+    ("<article>Short.</article><div class=sidebar>" + "word " * 30 + "</div>", "Short."),
     ("<script>'<article>'</script><!-- <main> --><p>text", "text"),
     ("<article><p>cut off in the mid", "cut off in the mid"), ("no markup", "no markup"), ("<nav>only</nav>", ""), ("", ""), (None, ""),
 ]
