@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from deedflow.llm import code_search, jaccard_join, main_text, mixing, packing, repeated_text, token_files, toxicity, url_filter, vector_links
+from deedflow.llm import alignment, code_search, jaccard_join, main_text, mixing, packing, repeated_text, token_files, toxicity, url_filter, vector_links
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -102,3 +102,11 @@ def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page's URL by rules and language models."""
     pages = _table(spark, sf_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    aligned = alignment.align_documents(
+        _table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    return alignment.link_statistics(aligned).withColumnRenamed("digest", "groups_sha256")
