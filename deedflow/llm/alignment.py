@@ -144,28 +144,33 @@ class Aligner:
         b_ends = token_ends(b_spans, list(map(len, b_parts)), range(len(data) + 1))
         return shared_groups(a, a_ends, b, b_ends)
 
-    def learn(self, words: list[str]) -> None:
-        """Align and remember those of ``words`` that are not known yet."""
+    def look_up(self, words: list[str]) -> dict[str, tuple | None]:
+        """Each word's groups as text, its numbers of tokens and groups, and
+        its links; what is not known yet is aligned, and remembered if short."""
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {}
-        new = []
+        found, new = {}, []
         for word in words:
-            if word not in self.known:
-                if word in self.older:
-                    self.known[word] = self.older[word]
-                else:
-                    new.append(word)
+            if word in self.known:
+                found[word] = self.known[word]
+            elif word in self.older:
+                found[word] = self.known[word] = self.older[word]
+            else:
+                new.append(word)
         for lo in range(0, len(new), 1000):
             part = new[lo : lo + 1000]
             encodings = self.bytes_model.encode_batch(part, add_special_tokens=False)
             protos = self.pieces.encode([w[1:] if w[0] == " " else w for w in part], return_type="proto", num_threads=1)
             for word, encoding, proto in zip(part, encodings, protos):
                 groups = self.aligned(word, encoding, proto.pieces)
-                self.known[word] = None if groups is None else (
+                found[word] = None if groups is None else (
                     ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups]),
                     sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups),
                     np.array([x << 32 | y for a, b in groups for x in a for y in b], np.int64).tobytes(),
                 )
+                if len(word) <= 64:
+                    self.known[word] = found[word]
+        return found
 
 
 _LOADED: dict[tuple[str, str], Aligner] = {}
@@ -196,9 +201,15 @@ def _block(own: Aligner, number: int, ids: list, texts: list[str | None]) -> dic
     """A row for each document of a block, and one for the block itself."""
     numbers = _Numbers()
     in_order = [np.fromiter(map(numbers.__getitem__, own.words(t) if t else ()), np.int32) for t in texts]
-    words = list(numbers)
-    own.learn(words)
-    known = [own.known[w] for w in words]
+    found = own.look_up(list(numbers))
+    broken = np.array([found[w] is None for w in numbers], bool)
+    # A word alone may merge with the space that the piece model adds; texts
+    # with such words, and those that really do not come back, are aligned whole.
+    whole = [i for i, order in enumerate(in_order) if broken[order].any()]
+    for i in whole:
+        in_order[i] = np.array([numbers[" " + texts[i]]], np.int32)
+    found |= own.look_up(list(dict.fromkeys(" " + texts[i] for i in whole)))
+    known = [found[w] for w in numbers]
     sizes = np.array([(0, 0, 0) if k is None else k[1:4] for k in known], np.int64).reshape(-1, 3)
     broken = np.array([k is None for k in known], bool)
     linked = np.frombuffer(b"".join([b"" if k is None else k[4] for k in known]), np.int64)

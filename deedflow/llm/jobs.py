@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from deedflow.llm import alignment, code_search, jaccard_join, main_text, mixing, packing, repeated_text, token_files, toxicity, url_filter, vector_links
+from deedflow.llm import alignment, code_search, jaccard_join, main_text, mixing, packing, personal_data, repeated_text, token_files, toxicity, url_filter, vector_links
 from deedflow.llm.tokens import crc32_of_ids
 from deedflow.session import scratch_path
 
@@ -110,3 +110,20 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
         _table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     )
     return alignment.link_statistics(aligned).withColumnRenamed("digest", "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what plain
+    patterns find, and all spans with those that the trained field adds."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"), personal_data.labelled_table(spark))
+    base = F.filter("spans", lambda s: s.base)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+    )
