@@ -160,6 +160,7 @@ _TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|\S")
 _AROUND = 3  # tokens to either side whose shapes count
 _CUES = re.compile(r"[0-9]+|@|\b(?:dot|DOT)\b|[(\[](?:at|AT)[)\]]")
 _CONTEXT = 40  # characters around a cue
+_LONGEST_ADDRESS = 400  # mail servers take 254, some more for written-out signs
 TAGS = ["", *[f"{p}{k}" for k in KINDS for p in "BI"]]
 
 
@@ -296,23 +297,29 @@ def train_field(labelled: DataFrame) -> Field:
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of ``text`` around digits and other cues; close ones are one."""
+    """Parts of ``text`` around digits and other cues, each within a line;
+    close ones are one."""
     start, end = 0, -1
     for m in _CUES.finditer(text):
-        if m.start() - _CONTEXT > end:
+        if m.start() > end:
             if end >= 0:
-                yield start, min(end, len(text))
-            start = max(0, m.start() - _CONTEXT)
-        end = m.end() + _CONTEXT
+                yield start, end
+            start = max(end, m.start() - _CONTEXT, text.rfind("\n", max(0, m.start() - _CONTEXT), m.start()) + 1, 0)
+        line_end = text.find("\n", m.end(), m.end() + _CONTEXT)
+        end = min(m.end() + _CONTEXT, len(text)) if line_end < 0 else line_end
     if end >= 0:
-        yield start, min(end, len(text))
+        yield start, end
 
 
 def is_possible(kind: str, text: str) -> bool:
     """Whether a marked text can be data of its kind at all."""
     digits = digits_of(text)
     if kind == "email":
-        return bool(re.fullmatch(r"\S+\s?(@|\W?at\W?)\s?\S+(\s?(\.|\W?dot\W?)\s?[\w-]+)+", text, re.I))
+        if len(text) > _LONGEST_ADDRESS:
+            return False
+        plain = re.sub(r"\s?\W?\bat\b\W?\s?", "@", re.sub(r"\s?\W?\bdot\b\W?\s?", ".", text, flags=re.I), flags=re.I)
+        plain = re.sub(r"\s([@.])\s", r"\1", plain)
+        return [(0, len(plain))] == list(_emails(plain))
     if kind == "ip":
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and _is_ip(".".join(parts))
@@ -325,6 +332,7 @@ def mark_texts(texts: list[str], field: Field) -> list[list[tuple[str, int, int,
     """Spans of each text by kind and start: those of the plain patterns, and
     those of the field that overlap none of them."""
     found, where, rows = [], [], []
+    taken: dict[int, np.ndarray] = {}
     for i, text in enumerate(texts):
         found.append([(*s, True) for s in base_spans(text)])
         for start, end in stretches(text):
@@ -339,9 +347,12 @@ def mark_texts(texts: list[str], field: Field) -> list[list[tuple[str, int, int,
                 marked.append([tag[1:], start + a, start + b])
             else:
                 marked[-1][2] = start + b
-        taken = [s[1:3] for s in found[i]] if marked else []
+        if marked and i not in taken:
+            taken[i] = np.zeros(len(texts[i]), bool)
+            for _, a, b, _ in found[i]:
+                taken[i][a:b] = True
         for kind, a, b in marked:
-            if all(b <= c or a >= d for c, d in taken) and is_possible(kind, texts[i][a:b]):
+            if not taken[i][a:b].any() and is_possible(kind, texts[i][a:b]):
                 found[i].append((kind, a, b, False))
     return [sorted(f, key=lambda s: (KINDS.index(s[0]), s[1])) for f in found]
 

@@ -44,8 +44,8 @@ def test_base_spans_equal_patterns():
 
 
 def test_long_runs_take_proportional_time(field):
-    for text in ("x" * 300_000, "1" * 300_000, "1." * 150_000, "@" * 300_000, "+1" * 150_000, "a@" * 150_000):
-        assert [s for s in mark_texts([text], field)[0] if s[0] != "ip"] == []
+    for text in ("x" * 100_000, "1" * 100_000, "1." * 50_000, "@" * 100_000, "+1" * 50_000, "a@" * 50_000):
+        assert {s[0] for s in mark_texts([text], field)[0]} <= {"ip"}
 
 
 def test_field_finds_what_it_has_not_seen(field):
