@@ -100,6 +100,8 @@ _SENTENCES = (
     "version {none}, as before", "key = {none} in the file", "we met at noon, dot and all", "they sat at the table for {none} days",
     "a dot at the end of line {none}", "licensed under {none}.", "at {none} the gate opens", "ref. {none}, page {none}",
 )
+_BEFORE = ("", "", "It rained all day. ", "and so on, ", "Nobody came, the end. ", "He left. ")
+_AFTER = ("", "", " It rained.", " and went on, as ever.", ", then home")
 _NAMES = ("jane.roe", "k_lund", "info", "sam", "ann-marie", "T.Okoye", "li22", "desk")
 _HOSTS = ("example.org", "mail.example.com", "sample.net", "ex-ample.co.uk", "test.info")
 
@@ -136,7 +138,7 @@ def made_up_examples(n: int = 450, seed: int = 7) -> list[tuple[str, list[Span]]
     draw, examples = random.Random(seed), []
     for _ in range(n):
         text, spans = "", []
-        for part in re.split(r"(\{\w+\})", draw.choice(_SENTENCES)):
+        for part in re.split(r"(\{\w+\})", draw.choice(_BEFORE) + draw.choice(_SENTENCES) + draw.choice(_AFTER)):
             kind = part.strip("{}")
             if part.startswith("{"):
                 part = _made_up(kind, draw)
