@@ -331,3 +331,29 @@ def sales_by_release_city(data_with_city: DataFrame) -> DataFrame:
         F.count_if(kept).alias("n_kept"),
         F.count_if(kept & date.isNull()).alias("n_kept_bad_date"),
     )
+
+
+def reporting_lag_by_city_month(data: DataFrame, file_city: DataFrame) -> DataFrame:
+    """Per city and month of the sale date, how many sales first landed in
+    each later month and what share of all known ones was known by then.
+
+    ``data`` holds data lines with ``clean`` and ``landed_at``.  A sale counts
+    once, by its first landed line (ties by release, file and line), found
+    with partial aggregation; a lag is counted in calendar months (UTC) and is
+    negative if a line landed before the month of its date."""
+    fields = parsed_once(data, csv_fields(F.col("clean")), "fields")
+    first = F.min(F.struct("landed_at", *LINE_KEY, F.get("fields", F.lit(TRANSACTION_COLUMNS.index("trans_date"))).alias("trans_date")))
+    sales = (
+        fields.groupBy(F.get("fields", F.lit(TRANSACTION_COLUMNS.index("serial_num"))).alias("serial_num")).agg(first.alias("f"))
+        .where(F.col("serial_num").isNotNull()).select("f.*")
+    )
+    landed = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int"))
+    month = F.trunc(roc_date("trans_date"), "month")
+    lag = (F.year("landed") - F.year("month")) * 12 + F.month("landed") - F.month("month")
+    counts = (
+        sales.join(file_city, FILE_KEY).select("city", month.alias("month"), landed.alias("landed"))
+        .where("month is not null").groupBy("city", "month", lag.cast("int").alias("lag_months")).agg(F.count(F.lit(1)).alias("n_new"))
+    )
+    by_month = Window.partitionBy("city", "month")
+    known = F.sum("n_new").over(by_month.orderBy("lag_months"))
+    return counts.select("city", "month", "lag_months", "n_new", known.alias("n_known"), (known / F.sum("n_new").over(by_month)).alias("share"))

@@ -96,16 +96,17 @@ def header_bound_columns(fields: str = "fields") -> list[Column]:
     ]
 
 
-def bind_header(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+def bind_header(lines: DataFrame, heads: DataFrame | None = None, keep_line: bool = False) -> DataFrame:
     """Data lines with district, trans_date, total_floor, building_state,
-    main_use and note read by each file's own header names."""
+    main_use and note read by each file's own header names, and the raw
+    ``line`` with ``keep_line``."""
     heads = file_heads(lines) if heads is None else heads
     positions = header_positions(heads)
     kept = drop_header_lines(lines, heads)
     return (
         kept.join(positions, FILE_KEY)
         .transform(lambda df: parsed_once(df, csv_fields(F.col("clean")), "fields"))
-        .select(*LINE_KEY, *header_bound_columns())
+        .select(*LINE_KEY, *(["line"] if keep_line else []), *header_bound_columns())
     )
 
 

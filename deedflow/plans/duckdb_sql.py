@@ -515,3 +515,18 @@ SELECT release, city, count(*) AS n_lines, count(district) AS n_with_district,
   count(*) FILTER (WHERE district IS NOT NULL AND main_use = '住家用' AND starts_with(building_state, '住宅大樓')
                    AND {_floor('total_floor')} >= 13 AND {_roc_date('trans_date')} IS NULL) AS n_kept_bad_date
 FROM dc GROUP BY release, city""")
+
+REPORTING_LAG_BY_CITY_MONTH_SQL = _with(f"""
+, firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY serial_num ORDER BY landed_at, release, file_name, line_no) AS nth
+  FROM dc WHERE serial_num IS NOT NULL
+),
+lags AS (
+  SELECT city, CAST(date_trunc('month', {_roc_date('trans_date')}) AS DATE) AS month,
+    date_diff('month', {_roc_date('trans_date')}, CAST(landed_at AS DATE)) AS lag_months, count(*) AS n_new
+  FROM firsts WHERE nth = 1 AND {_roc_date('trans_date')} IS NOT NULL GROUP BY ALL
+)
+SELECT city, month, lag_months, n_new,
+  CAST(sum(n_new) OVER (PARTITION BY city, month ORDER BY lag_months) AS BIGINT) AS n_known,
+  sum(n_new) OVER (PARTITION BY city, month ORDER BY lag_months) / sum(n_new) OVER (PARTITION BY city, month) AS share
+FROM lags""".replace("\n, firsts AS", ",\nfirsts AS", 1))

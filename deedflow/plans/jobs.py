@@ -11,15 +11,17 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators import analytics, linking, timeline, transactions
+from deedflow.operators import analytics, linking, prices, timeline, transactions
 from deedflow.operators.history import merge_into_history, read_history
 from deedflow.plans import timelines as tl
+from deedflow.plans.warehouse import build_warehouse
 from deedflow.schema import TRANSACTION_COLUMNS
 from deedflow.session import scratch_path
 from deedflow.sinks.publish import check_output as check_published
 from deedflow.sources import lines as src
 from deedflow.sources import manifest as man
 from deedflow.sources.feed import Feed
+from deedflow.sources.landed import LandedFeed
 from deedflow.sources.lines import FILE_KEY, LINE_KEY
 
 
@@ -290,6 +292,31 @@ def merge_release_into_history(spark: SparkSession, tables_dir: str, history_dir
     return current.drop("merged_in")
 
 
+# ---------------------------------------------------------------- warehouse
+
+
+def sales_warehouse(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One clean, current row per sale over landed lines, archives and staged
+    history, stored; without ``output_dir`` the stored table is shared by all
+    jobs of the session until landed files change."""
+    feed = _feed(spark, tables_dir)
+    if output_dir:
+        return build_warehouse(feed, output_dir)
+    return feed.shared("sales", lambda: build_warehouse(feed, scratch_path(spark, "warehouse")))
+
+
+def city_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly price index per city with district and building type held fixed."""
+    return prices.city_price_index(sales_warehouse(spark, tables_dir))
+
+
+def reporting_lag_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's sales is known after each month of landing."""
+    feed = _feed(spark, tables_dir)
+    landed = feed.lines.select(*LINE_KEY, "line", "landed_at")
+    return analytics.reporting_lag_by_city_month(src.drop_header_lines(landed, feed.heads), feed.file_city)
+
+
 # ---------------------------------------------------------------- towers
 
 
@@ -345,11 +372,27 @@ def tower_timeline_lenient(spark: SparkSession, tables_dir: str, output_dir: str
     return published
 
 
+def timeline_from_landed_files(spark: SparkSession, landed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lenient flagship timeline straight from landed files:
+    ``landed_dir`` holds one folder ``release=<token>`` per release with its
+    ``manifest.csv`` and sales files, and nothing else is read."""
+    published, _ = tl.tower_timeline_lenient(
+        LandedFeed(spark, landed_dir), output_dir or scratch_path(spark, "timeline_from_landed_files")
+    )
+    return published
+
+
 def tower_timeline_header(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The header reading's timeline, published with text dates."""
     return tl.tower_timeline_header(_feed(spark, tables_dir), output_dir or scratch_path(spark, "tower_timeline_header"))
 
 
+def publish_header_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The header reading's timelines published from ready-made JSON texts;
+    kept sales without a readable date are set aside."""
+    return tl.publish_header_documents(_feed(spark, tables_dir), output_dir or scratch_path(spark, "header_documents"))
+
+
 def tower_timeline_staged(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The staged typed reading's timeline, published."""
     return tl.tower_timeline_staged(_feed(spark, tables_dir).staged,

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from deedflow.functions.dates import roc_date, roc_date_text
 from deedflow.functions.floors import floor_count, floor_count_first_token
-from deedflow.operators.timeline import build_timeline, random_split, timeline_by_city_year
+from deedflow.operators.timeline import build_timeline, json_documents, random_split, timeline_by_city_year
 from deedflow.operators.transactions import (
     bind_header,
     filter_towers_strict,
@@ -39,7 +39,7 @@ from deedflow.operators.transactions import (
 )
 from deedflow.schema import TEXT_TIMELINE_SCHEMA, TIMELINE_SCHEMA
 from deedflow.session import materialize
-from deedflow.sinks.publish import publish_json_shards, read_published
+from deedflow.sinks.publish import publish_json_shards, publish_text_shards, read_published
 from deedflow.sources.feed import Feed
 from deedflow.sources.lines import FILE_KEY
 
@@ -103,6 +103,25 @@ def header_kept(feed: Feed) -> DataFrame:
     )
 
 
+def publish_header_documents(feed: Feed, output_dir: str, weights=DEFAULT_WEIGHTS, seed=DEFAULT_SEED) -> DataFrame:
+    """Header reading published from ready-made JSON texts, one per city.
+
+    Kept rows without a readable date are set aside under
+    ``<output_dir>/quarantine/run-.../`` with position and raw line.  Returns
+    ``(city, doc, shard)``; the published lines are the ``doc`` values."""
+    lines = feed.lines.select(*FILE_KEY, "line_no", "line")
+    bound = bind_header(lines, feed.heads, keep_line=True).join(feed.file_city, FILE_KEY)
+    kept = bound.where(
+        is_contains_tower(F.col("main_use"), F.col("building_state"), floor_count_first_token("total_floor"))
+    ).withColumn("date", roc_date_text("trans_date"))
+    good, bad = split_kept_dates(kept.select(*FILE_KEY, "line_no", "line", "city", "date", "district", "building_state"))
+    bad.write.mode("error").parquet(quarantine_path(output_dir))
+    docs = json_documents(build_timeline(good.select("city", "date", "district", "building_state")))
+    docs = materialize(random_split(docs, weights, seed).select("city", "doc", "shard"), "documents")
+    publish_text_shards(docs, output_dir, len(weights))
+    return docs
+
+
 def scan_csv_staged(staged: DataFrame) -> DataFrame:
     """Staged rows minus the English header row that staging kept."""
     is_header = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,14 @@ class Feed:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._shared: dict[str, DataFrame] = {}
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, built when first asked for, so that jobs
+        over the same landed files share it."""
+        if name not in self._shared:
+            self._shared[name] = build()
+        return self._shared[name]
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> "Feed":

@@ -24,7 +24,7 @@ CHECKED = [
     "random_split", "tower_timeline_lenient", "tower_timeline_by_year", "tower_timeline_staged",
     "tower_timeline_staged_header", "full_history_timeline", "tower_counts_by_city_month", "tower_running_totals",
     "top_tower_districts", "union_feeds", "link_same_property", "merge_release_into_history",
-    "tower_unit_price_by_city_month", "sales_by_release_city",
+    "tower_unit_price_by_city_month", "sales_by_release_city", "reporting_lag_by_city_month",
 ]
 
 
