@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators import analytics, linking, prices, timeline, transactions
+from deedflow.operators import analytics, comparables, linking, prices, timeline, transactions
 from deedflow.operators.history import merge_into_history, read_history
 from deedflow.plans import timelines as tl
 from deedflow.plans.warehouse import build_warehouse
@@ -310,6 +310,11 @@ def city_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.city_price_index(sales_warehouse(spark, tables_dir))
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most comparable earlier sales of every sale."""
+    return comparables.comparable_sales(sales_warehouse(spark, tables_dir))
+
+
 def reporting_lag_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each month's sales is known after each month of landing."""
     feed = _feed(spark, tables_dir)
