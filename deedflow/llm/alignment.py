@@ -41,6 +41,8 @@ from deedflow.session import materialize
 
 #: Words kept per generation of a worker's memory; two generations are held.
 REMEMBERED_WORDS = 300_000
+#: New words that are encoded as one text.
+ENCODED_AT_ONCE = 500
 
 _WORDS = re.compile(r"\s+\S*")
 # Python counts these as white space, the tokenizers do not.
@@ -61,35 +63,10 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(spans: list[tuple[int, int]], sizes: list[int], byte_at: list[int] | range) -> list[int]:
-    """Byte offset at which each token ends.
-
-    ``spans`` are the library's start and end of each token, ``byte_at`` the
-    byte offset of each position they count in.  Where the next token starts
-    inside this one, the spans are too coarse and the decoded ``sizes`` say
-    where it ends."""
-    ends, at = [], 0
-    for i, (_, end) in enumerate(spans):
-        at += sizes[i]
-        if i + 1 == len(spans) or spans[i + 1][0] >= end:
-            at = max(at, byte_at[end])
-        ends.append(at)
-    return ends
-
-
-def shared_groups(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Ids of both sides between the byte offsets where both have an end."""
-    groups, i, j = [], 0, 0
-    both = set(a_ends).intersection(b_ends)
-    for end in sorted(both):
-        k, m = i, j
-        while k < len(a) and a_ends[k] <= end:
-            k += 1
-        while m < len(b) and b_ends[m] <= end:
-            m += 1
-        groups.append((a[i:k], b[j:m]))
-        i, j = k, m
-    return groups
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[i] .. starts[i] + sizes[i]`` of all ``i`` in a row."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 class Aligner:
@@ -109,9 +86,14 @@ class Aligner:
         for i in range(self.pieces.get_piece_size()):
             piece = self.pieces.id_to_piece(i)
             self.b_bytes.append(bytes([int(_BYTE_PIECE.match(piece)[1], 16)]) if self.pieces.is_byte(i) else piece.replace(_PIECE_SPACE, " ").encode())
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.is_byte = np.array([self.pieces.is_byte(i) for i in range(len(self.b_bytes))])
+        # Ids as text with what follows them: another id of the group, or its end.
+        self.a_text = [np.array([f"{i}{sign}" for i in range(len(self.a_sizes))], object) for sign in ",|"]
+        self.b_text = [np.array([f"{i}{sign}" for i in range(len(self.b_sizes))], object) for sign in ",;"]
         # Words can be encoded one by one only if no piece reaches over a space.
         self.by_word = not any(_PIECE_SPACE in self.pieces.id_to_piece(i).lstrip(_PIECE_SPACE) for i in range(len(self.b_bytes)))
-        self.space = self.pieces.piece_to_id(_PIECE_SPACE)
         self.known: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
@@ -121,28 +103,46 @@ class Aligner:
             return _WORDS.findall(" " + text)
         return [" " + text]
 
-    def aligned(self, word: str, encoding, pieces) -> list[tuple[list[int], list[int]]] | None:
-        """Groups of one word; null if a tokenizer does not give it back."""
-        data = word.encode()
+    def align(self, words: list[str]) -> list[tuple | None]:
+        """What :meth:`look_up` returns of each word.
+
+        The words, which start with white space and do not end with it unless
+        there is only one, are encoded as one text behind a word that goes."""
+        text = " a" + "".join(words)
+        data = text.encode()
+        encoding, pieces = self.bytes_model.encode(text, add_special_tokens=False), self.pieces.encode(text[1:], return_type="proto").pieces
         a, b = encoding.ids, [p.id for p in pieces]
-        b_spans = [(p.begin, p.end) for p in pieces]
-        if word[0] == " ":
-            b_spans = [(start + (i > 0), end + 1) for i, (start, end) in enumerate(b_spans)]
-        elif b and b[0] == self.space and b_spans[0] == (0, 0):  # the space that the model adds
-            b, b_spans = b[1:], b_spans[1:]
-        else:
-            return None
-        a_parts = [self.a_bytes.get(i, b"") for i in a]
-        b_parts = [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
-        if len(data) == len(word):
-            byte_at = range(len(data) + 1)
-        else:
-            byte_at = np.concatenate([[0], np.cumsum([len(c.encode()) for c in word])]).tolist()
-        a_ends = token_ends(encoding.offsets, list(map(len, a_parts)), byte_at)
-        b_ends = token_ends(b_spans, list(map(len, b_parts)), range(len(data) + 1))
-        return shared_groups(a, a_ends, b, b_ends)
+        same = b"".join([self.a_bytes.get(i, b"") for i in a]) == b"".join([self.b_bytes[i] for i in b]) == data
+        ids_a, ids_b = np.array(a), np.array(b)
+        # Coarse cuts: where the libraries say that a token ends.  A token that
+        # ends inside a character ends where its decoded bytes do.
+        spans = np.array(encoding.offsets)
+        byte_at = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
+        ends_a = np.where(inside, np.cumsum(self.a_sizes[ids_a]), byte_at[spans[:, 1]])
+        ends_b = np.where(self.is_byte[ids_b], np.cumsum(self.b_sizes[ids_b]), np.array([p.end for p in pieces]) + 1)
+        # Groups lie between the places where tokens of both sides end.
+        cuts = np.intersect1d(ends_a, ends_b)
+        word_ends = np.cumsum([2, *[len(w.encode()) for w in words]])
+        if not same or not np.isin(word_ends, cuts).all():
+            half = len(words) // 2
+            return self.align(words[:half]) + self.align(words[half:]) if half else [None]
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        first_b, per_token = np.cumsum(in_b) - in_b, in_b[group_a]
+        links = np.repeat(ids_a << 32, per_token) | ids_b[_ranges(first_b[group_a], per_token)]
+        signed = np.empty(len(ids_a) + len(ids_b), object)
+        last_a, last_b = np.append(np.diff(group_a), 1) > 0, np.append(np.diff(group_b), 1) > 0
+        signed[np.arange(len(ids_a)) + first_b[group_a]] = np.where(last_a, self.a_text[1][ids_a], self.a_text[0][ids_a])
+        signed[np.arange(len(ids_b)) + np.cumsum(in_a)[group_b]] = np.where(last_b, self.b_text[1][ids_b], self.b_text[0][ids_b])
+        signed, links = signed.tolist(), links.tobytes()
+        upto_a, upto_b, upto = (np.searchsorted(x, word_ends, "right") for x in (ends_a, ends_b, cuts))
+        upto_links = 8 * np.append(0, np.cumsum(per_token))[upto_a]
+        at = np.stack([upto_a, upto_b, upto, upto_a + upto_b, upto_links], 1).tolist()
+        return [
+            ("".join(signed[lo[3] : hi[3]])[:-1], hi[0] - lo[0], hi[1] - lo[1], hi[2] - lo[2], links[lo[4] : hi[4]])
+            for lo, hi in zip(at, at[1:])
+        ]
 
     def look_up(self, words: list[str]) -> dict[str, tuple | None]:
         """Each word's groups as text, its numbers of tokens and groups, and
@@ -157,19 +157,13 @@ class Aligner:
                 found[word] = self.known[word] = self.older[word]
             else:
                 new.append(word)
-        for lo in range(0, len(new), 1000):
-            part = new[lo : lo + 1000]
-            encodings = self.bytes_model.encode_batch(part, add_special_tokens=False)
-            protos = self.pieces.encode([w[1:] if w[0] == " " else w for w in part], return_type="proto", num_threads=1)
-            for word, encoding, proto in zip(part, encodings, protos):
-                groups = self.aligned(word, encoding, proto.pieces)
-                found[word] = None if groups is None else (
-                    ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups]),
-                    sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups),
-                    np.array([x << 32 | y for a, b in groups for x in a for y in b], np.int64).tobytes(),
-                )
+        blank = [w for w in new if w[-1].isspace()]
+        new = [w for w in new if not w[-1].isspace()]
+        for part in [*[[w] for w in blank], *[new[lo : lo + ENCODED_AT_ONCE] for lo in range(0, len(new), ENCODED_AT_ONCE)]]:
+            for word, entry in zip(part, self.align(part)):
+                found[word] = entry
                 if len(word) <= 64:
-                    self.known[word] = found[word]
+                    self.known[word] = entry
         return found
 
 
@@ -191,12 +185,6 @@ class _Numbers(dict):
         return number
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``starts[i] .. starts[i] + sizes[i]`` of all ``i`` in a row."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def _block(own: Aligner, number: int, ids: list, texts: list[str | None]) -> dict[str, list]:
     """A row for each document of a block, and one for the block itself."""
     numbers = _Numbers()
