@@ -77,6 +77,8 @@ def test_check_output_failures(spark):
         check_output(spark, folder({"result-part1.json": '{"city":"甲城市"}\n'}), 2, 1)
     with pytest.raises(AssertionError, match="not JSON"):
         check_output(spark, folder({"result-part1.json": "{oops\n", "result-part2.json": ""}), 2, 1)
+    with pytest.raises(AssertionError, match="not JSON"):
+        check_output(spark, folder({"result-part1.json": "{'city':'x'}\n", "result-part2.json": ""}), 2, 1)
     with pytest.raises(AssertionError, match="more than once"):
         check_output(spark, folder({"result-part1.json": '{"city":"甲城市"}\n',
                                     "result-part2.json": '{"city":"甲城市"}\n'}), 2, 2)
