@@ -12,13 +12,15 @@ for good, and every line with text in between is kept.
 
 Edge cases: a null page or one without text gives an empty string; elements
 that are never closed end with the element around them; a page cut off in
-the middle ends there; repeated rows are extracted alike.
+the middle of a tag ends there; stray quotes in a tag belong to it; repeated
+rows are extracted alike.  Time grows in proportion to the page, however
+broken it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from html import unescape
 
 import numpy as np
@@ -35,11 +37,18 @@ QUIET = 40
 #: Blocks set aside within each other that are told apart; deeper ones share the fate of those around them.
 MOST_NESTED = 32
 
+#: A comment, a declaration or a tag with its attributes.  Possessive repeats
+#: keep the time in proportion to the page: a quote that nothing closes belongs
+#: to an unquoted value, and a tag that nothing closes runs to the end.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)/?>|<[!?][^>]*>""",
+    r"""<!--(?:-?>|.*?--!?>|.*+)|<[!?][^>]*+>?|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<marks>(?:[\s/]++"""
+    r"""|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+)>?""",
     re.I | re.S,
 )
+#: Elements whose content is no text.  Without an end tag the first ones run to the
+#: end of the page, as in a browser; the others are then taken as empty.
+_RAW, _HIDDEN = frozenset("script style title textarea".split()), frozenset("noscript template iframe svg".split())
+_HIDDEN_END = re.compile(rf"</({'|'.join(sorted(_RAW | _HIDDEN))})(?=[\s/>]|\Z)[^>]*+>?", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that never hold main text, and words of a class, id or role that say the same.
 _ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
@@ -49,6 +58,12 @@ _ASIDE_WORDS = re.compile(
     r"|related|popup|modal|login|signup|search)(?=$|[\s_-])",
     re.I,
 )
+#: Those that count within an article, whose own parts have headers and other names too.
+_ARTICLE_ASIDE_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|aside|comments?|disqus\w*|repl(?:y|ies)|cookies?"
+    r"|consent|notices?|newsletter|subscribe|related)(?=$|[\s_-])",
+    re.I,
+)
 #: Those that name readers' comments and teasers, which may be longer than the main text.
 _BESIDES_WORDS = re.compile(
     r"(?:^|[\s_-])(?:comments?|disqus\w*|repl(?:y|ies)|related|sponsor\w*|promo\w*|cookies?|consent)(?=$|[\s_-])", re.I
@@ -86,8 +101,13 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
     lines, asides, within = [], [], []
     words: list[str] = []
     open_: list[tuple[str, tuple[int, ...], bool]] = []  # name, blocks set aside around it, within an article
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where elements of each name lie in open_
+    blocks: list[int] = []  # where those lie that are no inline elements
     aside: tuple[int, ...] = ()
     article, n_blocks = False, 0
+    ends: defaultdict[str, deque[re.Match]] = defaultdict(deque)
+    for end in _HIDDEN_END.finditer(html):
+        ends[end[1].lower()].append(end)
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
@@ -97,40 +117,57 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
             asides.append(aside)
             within.append(article)
 
+    def close(depth: int) -> None:
+        while len(open_) > depth:
+            name = open_.pop()[0]
+            places[name].pop()
+            if name not in _INLINE:
+                blocks.pop()
+
     at = 0
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            words.append(unescape(html[at : token.start()]))
+    while token := _TOKEN.search(html, at):
+        words.append(unescape(html[at : token.start()]))
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
+        if name in _RAW or name in _HIDDEN:
+            if not token["end"] and not (name in _HIDDEN and token["marks"].endswith("/")):
+                while ends[name] and ends[name][0].start() < at:
+                    ends[name].popleft()
+                at = ends[name][0].end() if ends[name] else len(html) if name in _RAW else at
+            continue
         if not name:
             continue
         if name not in _INLINE:
             end_line()
-        if token[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                if name in _INLINE and any(n not in _INLINE for n, _, _ in open_[depth:]):
+        if token["end"]:
+            if places[name]:
+                depth = places[name][-1]
+                if name in _INLINE and blocks and blocks[-1] > depth:
                     continue
-                end_line() if aside != (open_[depth - 1][1] if depth else ()) else None
-                del open_[depth:]
+                if aside != (open_[depth - 1][1] if depth else ()):
+                    end_line()
+                close(depth)
         elif name not in _VOID:
-            if name not in _INLINE and open_:
-                inner = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] not in _INLINE), None)
-                if inner is not None and (open_[inner][0] == "p" or open_[inner][0] == name and name in _OPEN_ENDED):
-                    del open_[inner:]
+            if name not in _INLINE and blocks:
+                inner = open_[blocks[-1]][0]
+                if inner == "p" or inner == name and name in _OPEN_ENDED:
+                    close(blocks[-1])
             inside, main = (open_[-1][1], open_[-1][2]) if open_ else ((), False)
-            marks = " ".join(filter(None, sum(_NAMED.findall(token[4] or ""), ())))
+            marks = " ".join(filter(None, sum(_NAMED.findall(token["marks"]), ())))
+            named = _ARTICLE_ASIDE_WORDS if main else _ASIDE_WORDS
             if name in _ASIDE:
                 end_line()
                 inside = (0,)
-            elif 0 not in inside and len(inside) < MOST_NESTED and name not in ("html", "body", "article", "main") and _ASIDE_WORDS.search(marks):
+            elif 0 not in inside and len(inside) < MOST_NESTED and name not in ("html", "body", "article", "main") and named.search(marks):
                 end_line()
                 n_blocks += 1
                 inside += (-n_blocks if _BESIDES_WORDS.search(marks) else n_blocks,)
+            places[name].append(len(open_))
+            if name not in _INLINE:
+                blocks.append(len(open_))
             open_.append((name, inside, main or name in ("article", "main")))
         aside, article = (open_[-1][1], open_[-1][2]) if open_ else ((), False)
-    words.append(unescape(html[at:]) if not html.startswith("<", at) else "")
+    words.append(unescape(html[at:]))
     end_line()
     sizes = [len(line) for line in lines]
     wrappers = _wrappers(sizes, asides, within)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
+from operator import ne
 
 import numpy as np
 import pytest
@@ -31,6 +33,10 @@ PAGES = [
     ("<div class=has-sidebar><article>Long text.</article></div><article class=card>Card</article>", "Long text.\nCard"),
     ("<article>Short.</article><div class=sidebar>" + "word " * 30 + "</div>", "Short."),
     ("<script>'<article>'</script><!-- <main> --><p>text", "text"),
+    ("<article><p>one<svg viewBox='0 0 1 1'/> two<noscript><p>three<svg><text>no</text></svg></article>", "one two\nthree"),
+    ("""<article><p class="a"">one<p title=it's>two<p title="a>b">three<p title='open>four</article>""", "one\ntwo\nthree\nfour"),
+    ("<article><div class=entry-header>Title</div><div class=market-share>40%</div><div class='ad-box'>Buy</div></article>", "Title\n40%"),
+    ("<article>1 < 2<p>kept</article><a href='x", "1 < 2\nkept"),
     ("<article><p>cut off in the mid", "cut off in the mid"), ("no markup", "no markup"), ("<nav>only</nav>", ""), ("", ""), (None, ""),
 ]
 
@@ -40,6 +46,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a x='", '<a x="', "<svg>", "<!", "<i></b>", "<b><div></b>", "<div class=ad>", "<i><p></p>", "<noscript", "</svg>", "<title>"])
+def test_time_of_broken_pages(piece):
+    started = time.process_time()
+    main_text("<article>text " + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 30
+
+
 def test_urls(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = [f"http://{h}.{d}/en/{i}" for i in range(40) for h, d in (("news", "example.net"), ("casino", "other.net"))]
@@ -110,13 +123,17 @@ def test_nearest_codes(spark):
     draw = np.random.default_rng(5)
     points = draw.normal(size=(400, 64))
     points = np.concatenate([points, np.repeat(points[:1], 60, axis=0), points[5:9] + 0.1])
-    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(5000, None), (5001, [float("nan")] * 64), (5002, [1.0]), (3, points[3].tolist())]
+    vectors = [p.tolist() for p in points] + [draw.normal(size=n).tolist() for n in [100] * 30 + [3] * 20 + [33] * 4 + [7]]
+    vectors += [[float("nan")] * 64, [None, *points[0, 1:].tolist()], [float("inf")] * 64]
+    rows = [*enumerate(vectors), (5000, None), (5001, []), (None, vectors[0]), (3, vectors[3])]
     codes = sign_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     got = defaultdict(list)
-    for r in top_k_by_hamming(codes, codes.where("id % 20 = 0"), k=7).collect():
+    for r in top_k_by_hamming(codes, codes.where("id % 3 = 0"), k=7).collect():
         got[r.query_id].append((r.rank, r.distance, r.neighbour_id))
-    apart = ((points[:, None] > 0) != (points[None] > 0)).sum(axis=2)
-    for q in range(0, len(points), 20):
-        best = sorted((int(d), i) for i, d in enumerate(apart[q]) if i != q)[:7]
-        assert sorted(got[q]) == [(n + 1, d, i) for n, (d, i) in enumerate(best)]
-    assert len(got) == len(range(0, len(points), 20))
+    signs = [[x is not None and x > 0 for x in v] for v in vectors]
+    expected = {}
+    for q in range(0, len(vectors), 3):
+        apart = sorted((sum(map(ne, signs[q], s)), i) for i, s in enumerate(signs) if i != q and len(s) == len(signs[q]))
+        expected[q] = [(n + 1, d, i) for n, (d, i) in enumerate(apart[:7])]
+    assert {q: sorted(found) for q, found in got.items()} == {q: found for q, found in expected.items() if found}
+    assert top_k_by_hamming(codes.limit(0), codes.limit(0)).count() == 0
