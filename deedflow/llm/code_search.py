@@ -9,109 +9,130 @@ distance is not yet within that bound, so results are exact.
 
 Vectors that share a code share one index entry, which keeps the k + 1
 smallest ids; a code that a large part of all vectors share therefore costs
-no more than any other.
-
-Edge cases: vectors that are null, empty, of another length than the index
-or that hold null or non-finite components have no code and appear neither
-as queries nor as neighbours.  Ties in distance are broken by the smaller id.
-A query is not its own neighbour.  Rows that repeat an id count once.
+no more than any other.  Vectors are compared with those of their own length;
+all lengths are searched together, each cut into segments that suit its
+number of codes.
+
+Edge cases: null, NaN and zero components count as not above zero; vectors
+that are null or empty have no code and appear neither as queries nor as
+neighbours.  Ties in distance are broken by the smaller id.  A query is not
+its own neighbour.  A repeated id counts once, with the smallest of its codes.
+A vector with fewer than k others of its length has fewer neighbours.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.session import materialize
 
+#: Bits of a code that one number holds.
+WORD = 32
 
-def sign_codes(vectors: DataFrame, bits: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id, code``: one bit per component, set where it is above zero."""
-
-    @F.pandas_udf("long")
-    def pack(column: pd.Series) -> pd.Series:
-        def code(v):
-            if v is None or len(v) != bits:
-                return None
-            v = np.array([np.nan if x is None else x for x in v], dtype=float) if v.dtype == object else v
-            if not np.isfinite(v).all():
-                return None
-            return int(np.packbits(np.pad(v > 0, (64 - bits, 0))).view(">i8")[0])
-
-        return column.map(code, na_action="ignore").astype("Int64")
 
+def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """``id, code``: the number of components and one bit per component, set
+    where it is above zero."""
+    above = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.coalesce((x > 0) & ~F.isnan(x), F.lit(False)).cast("long"))
+    bits = F.size("above")
+    words = F.transform(
+        F.sequence(F.lit(0), F.floor((bits - 1) / WORD).cast("int")),
+        lambda i: F.aggregate(F.slice("above", i * WORD + 1, F.lit(WORD)), F.lit(0).cast("long"), lambda word, bit: word * 2 + bit),
+    )
     return (
-        vectors.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), pack(vector_col).alias("code"))
-        .where("code is not null")
+        vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), above.alias("above"))
+        .where(bits > 0).select("id", F.struct(bits.alias("bits"), words.alias("words")).alias("code"))
     )
 
 
-def segment_values(code: str, segments: int, width: int):
-    """Array of ``(segment, value)`` structs of a code."""
-    mask = (1 << width) - 1
-    return F.array(*[
-        F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned(F.col(code), i * width).bitwiseAND(mask).alias("value"))
-        for i in range(segments)
-    ])
+def segment_values(code: str) -> Column:
+    """Array of ``(segment, value)`` structs of a code, ``segments`` of ``width``
+    bits each.  Bits beyond the last whole segment are left out, which keeps
+    the bound: codes that differ little differ little in the others."""
+
+    def value(i: Column) -> Column:
+        word = F.get(F.col(code)["words"], F.floor(i * F.col("width") / WORD).cast("int"))
+        shifted = F.call_function("shiftrightunsigned", word, i * F.col("width") % WORD)
+        return F.struct(i.alias("segment"), shifted.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("width")) - 1).alias("value"))
+
+    return F.transform(F.sequence(F.lit(0), F.col("segments") - 1), value)
 
 
-def top_k_by_hamming(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 64) -> DataFrame:
+def hamming(a: str, b: str) -> Column:
+    """Number of bits in which two codes of one length differ."""
+    apart = F.zip_with(F.col(a)["words"], F.col(b)["words"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
+
+
+def top_k_by_hamming(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, neighbour_id, distance`` for each query's ``k``
-    nearest codes.  ``codes`` and ``queries`` hold ``id, code``.
+    nearest codes.  ``codes`` and ``queries`` hold ``id, code``; queries are
+    among the codes.
 
-    Segments are about as wide as the number of codes has binary digits, so
-    that a segment value names a handful of codes whatever their number."""
+    Segments are about as wide as the number of codes of a length has binary
+    digits, so that a segment value names a handful of codes whatever their
+    number."""
     by_code = Window.partitionBy("code").orderBy("id")
     # row_number() <= k is applied before the shuffle as well.
     shared = materialize(
-        codes.dropDuplicates(["id"]).withColumn("place", F.row_number().over(by_code)).where(F.col("place") <= k + 1)
+        codes.groupBy("id").agg(F.min("code").alias("code")).withColumn("place", F.row_number().over(by_code)).where(F.col("place") <= k + 1)
         .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")),
         "codes",
     )
-    segments = 2
-    while bits // segments > max(4, shared.count().bit_length()) and bits % (2 * segments) == 0:
-        segments *= 2
-    width = bits // segments
+    n = F.count(F.lit(1))
+    width = F.when(n < 2**7, 4).when(n < 2**15, 8).when(n < 2**31, 16).otherwise(32)
+    lengths = materialize(
+        shared.groupBy(F.col("code.bits").alias("bits")).agg(width.alias("width"), (F.sum(F.size("ids")) - 1).alias("others"))
+        .withColumn("segments", F.greatest(F.lit(1), F.floor(F.col("bits") / F.col("width"))).cast("int")),
+        "code-lengths",
+    )
+    widest = lengths.agg(F.max("width")).first()[0] or 0
     index = materialize(
-        shared.select("code", F.explode(segment_values("code", segments, width)).alias("s")).select("s.*", "code"),
+        shared.withColumn("bits", F.col("code.bits")).join(lengths, "bits").select("bits", "code", F.explode(segment_values("code")).alias("s"))
+        .select("bits", "s.*", "code"),
         "segments",
     )
-    open_ = materialize(queries.dropDuplicates(["id"]).select(F.col("id").alias("query_id"), F.col("code").alias("query")), "queries")
-    found = open_.sparkSession.createDataFrame([], "query_id long, query long, code long")
+    open_ = materialize(
+        queries.groupBy(F.col("id").alias("query_id")).agg(F.min("code").alias("query")).withColumn("bits", F.col("query.bits")).join(lengths, "bits"),
+        "queries",
+    )
+    found = open_.select("query_id", "query", F.col("query").alias("code")).limit(0)
     done = []
-    for radius in range(width + 1):
-        flips = F.array(*[F.lit(sum(1 << b for b in bits_)) for bits_ in combinations(range(width), radius)])
+    for radius in range(widest + 1):
+        flips = open_.sparkSession.createDataFrame(
+            [(width, sum(1 << b for b in flipped)) for width in (4, 8, 16, 32) if radius <= width <= widest for flipped in combinations(range(width), radius)],
+            "width int, flip long",
+        )
         probes = (
-            open_.select("query_id", "query", F.explode(segment_values("query", segments, width)).alias("s"))
-            .select("query_id", "query", "s.segment", "s.value", F.explode(flips).alias("flip"))
-            .select("query_id", "query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+            open_.select("query_id", "query", "bits", "width", F.explode(segment_values("query")).alias("s"))
+            .join(flips, "width")
+            .select("query_id", "query", "bits", "s.segment", F.col("s.value").bitwiseXOR(F.col("flip")).alias("value"))
         )
         # Probes grow with the radius far beyond what the planner expects of
         # a few queries, so they must not be broadcast.
-        seen = probes.hint("merge").join(index, ["segment", "value"]).select("query_id", "query", "code")
-        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        seen = probes.hint("merge").join(index, ["bits", "segment", "value"]).select("query_id", "query", "code")
         nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
         hits = (
             found.unionByName(seen).distinct()
             .join(shared, "code")
-            .select("query_id", "query", "code", distance.alias("distance"), F.explode("ids").alias("neighbour_id"))
+            .select("query_id", "query", "code", hamming("query", "code").alias("distance"), F.explode("ids").alias("neighbour_id"))
             .where("neighbour_id != query_id")
             .withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= k)
         )
         hits = materialize(hits, "hits")
-        covered = segments * (radius + 1) - 1
-        last = radius == width
-        settled = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("far")).where(
-            (F.col("n") == k) & (F.col("far") <= covered) | F.lit(last)
+        # Complete once no unseen code can be nearer, or none is unseen.
+        covered = F.col("segments") * (radius + 1) - 1
+        settled = (
+            open_.join(hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("far")), "query_id", "left")
+            .where((F.col("n") == k) & (F.col("far") <= covered) | (F.coalesce("n", F.lit(0)) == F.col("others")) | (F.col("width") <= radius))
+            .select("query_id")
         )
         done.append(hits.join(settled, "query_id", "left_semi").select("query_id", "rank", "neighbour_id", "distance"))
-        if last:
+        if radius == widest:
             break
         open_ = materialize(open_.join(settled, "query_id", "left_anti"), "queries")
         if open_.isEmpty():
