@@ -17,9 +17,12 @@ vector is indexed.  Equal vectors are one member that counts for all.  Long
 lists are compared in blocks; a block reports the number of links per vector
 and enough links to connect what is connected, not all pairs.
 
-Edge cases: vectors that are null, empty or zero, that hold null or
-non-finite components, or that differ in length from most, link with
-nothing; a vector without an id takes part but names no component.
+Vectors of each length have an index of their own and link only with each
+other.
+
+Edge cases: vectors that are null, empty or zero or that hold null or
+non-finite components link with nothing; a vector without an id takes part
+but names no component.
 """
 
 from __future__ import annotations
@@ -123,27 +126,13 @@ def spanning_links(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tup
     return found
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vec_id,
-    embedding``: the number of other vectors at ``cosine`` or more, and the
-    smallest id reachable over such links."""
-    spark = vectors.sparkSession
-    vectors = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
-    ).withColumn("node", F.xxhash64("embedding"))
-    size = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = size.n if size else 1
-    nodes = materialize(
-        vectors.where(F.size("embedding") == size).groupBy("node")
-        .agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies")),
-        "distinct-vectors",
-    )
-    n = nodes.count()
+def distinct_vector_links(nodes: DataFrame, n: int, size: int, cosine: float) -> DataFrame:
+    """Links between the ``n`` different vectors ``node, embedding, copies`` of
+    ``size`` components: rows ``a, n`` count the copies that ``a`` links with,
+    rows ``a, b`` connect all that is connected."""
     drawn = nodes.orderBy("node").limit(SAMPLE).select("embedding").toArrow().column("embedding").combine_chunks()
     sample, usable = unit_vectors(drawn, size)
-    if not usable.any():
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = spark.sparkContext.broadcast(Index(sample[usable], n, cosine))
+    index = nodes.sparkSession.sparkContext.broadcast(Index(sample[usable], n, cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,13 +189,34 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             "n": pa.array(np.concatenate([n[n > 0], np.zeros(len(links), np.int64)])),
         })
 
-    compared = materialize(
+    return materialize(
         held.unionByName(asked).groupBy("list", "m", "q").applyInArrow(compare, "a long, b long, n long"), "vector-links"
     )
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vec_id,
+    embedding``: the number of other vectors at ``cosine`` or more, and the
+    smallest id reachable over such links."""
+    vectors = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
+    ).withColumn("node", F.xxhash64(F.size("embedding"), "embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    nodes = materialize(
+        vectors.where(finite & F.exists("embedding", lambda x: x != 0))
+        .groupBy("node").agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies")),
+        "distinct-vectors",
+    )
+    # One index per length: tables hold the vectors of one or a few models.
+    lengths = nodes.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").collect()
+    compared = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for length in lengths:
+        same = nodes.where(F.size("embedding") == length.size)
+        compared = compared.unionByName(distinct_vector_links(same, length.n, length.size, cosine))
     counts = compared.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))
     joined = connected_components(compared.where("b is not null").select("a", "b"))
     found = (
-        placed.select("node", "copies").join(counts, "node", "left").join(joined, "node", "left")
+        nodes.select("node", "copies").join(counts, "node", "left").join(joined, "node", "left")
         .select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
     )
     rows = materialize(vectors.select("vec_id", "node").join(found, "node", "left"), "vector-rows")
