@@ -11,9 +11,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators import analytics, comparables, linking, prices, timeline, transactions
+from deedflow.operators import analytics, comparables, linking, prices, resales, timeline, transactions
 from deedflow.operators.history import merge_into_history, read_history
 from deedflow.plans import timelines as tl
+from deedflow.plans.versions import store_versions
 from deedflow.plans.warehouse import build_warehouse
 from deedflow.schema import TRANSACTION_COLUMNS
 from deedflow.session import scratch_path
@@ -315,6 +316,20 @@ def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparables.comparable_sales(sales_warehouse(spark, tables_dir))
 
 
+def resale_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each resold property was held and what it gained."""
+    return resales.resale_gains(sales_warehouse(spark, tables_dir))
+
+
+def sale_versions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of every sale, stored; without ``output_dir`` the stored
+    table is shared by all jobs of the session until landed files change."""
+    feed = _feed(spark, tables_dir)
+    if output_dir:
+        return store_versions(feed, output_dir)
+    return feed.shared("versions", lambda: store_versions(feed, scratch_path(spark, "versions")))
+
+
 def reporting_lag_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each month's sales is known after each month of landing."""
     feed = _feed(spark, tables_dir)
