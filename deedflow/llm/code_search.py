@@ -50,12 +50,13 @@ def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
 def segment_values(code: str) -> Column:
     """Array of ``(segment, value)`` structs of a code, ``segments`` of ``width``
-    bits each.  Bits beyond the last whole segment are left out, which keeps
-    the bound: codes that differ little differ little in the others."""
+    bits each.  Bits beyond the last whole segment of a word are left out, which
+    keeps the bound: codes that differ little differ little in the others."""
+    per_word = F.floor(WORD / F.col("width")).cast("int")
 
     def value(i: Column) -> Column:
-        word = F.get(F.col(code)["words"], F.floor(i * F.col("width") / WORD).cast("int"))
-        shifted = F.call_function("shiftrightunsigned", word, i * F.col("width") % WORD)
+        word = F.get(F.col(code)["words"], F.floor(i / per_word).cast("int"))
+        shifted = F.call_function("shiftrightunsigned", word, i % per_word * F.col("width"))
         return F.struct(i.alias("segment"), shifted.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("width")) - 1).alias("value"))
 
     return F.transform(F.sequence(F.lit(0), F.col("segments") - 1), value)
@@ -83,10 +84,12 @@ def top_k_by_hamming(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataF
         "codes",
     )
     n = F.count(F.lit(1))
-    width = F.when(n < 2**7, 4).when(n < 2**15, 8).when(n < 2**31, 16).otherwise(32)
+    # Wider segments name fewer codes, but need more probes for the same bound.
+    width = F.when(n < 2**7, 4).when(n < 2**14, 8).when(n < 2**18, 10).when(n < 2**31, 16).otherwise(32)
+    whole = F.floor(F.col("bits") / WORD) * F.floor(WORD / F.col("width")) + F.floor(F.col("bits") % WORD / F.col("width"))
     lengths = materialize(
         shared.groupBy(F.col("code.bits").alias("bits")).agg(width.alias("width"), (F.sum(F.size("ids")) - 1).alias("others"))
-        .withColumn("segments", F.greatest(F.lit(1), F.floor(F.col("bits") / F.col("width"))).cast("int")),
+        .withColumn("segments", F.greatest(F.lit(1), whole).cast("int")),
         "code-lengths",
     )
     widest = lengths.agg(F.max("width")).first()[0] or 0
@@ -103,7 +106,7 @@ def top_k_by_hamming(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     done = []
     for radius in range(widest + 1):
         flips = open_.sparkSession.createDataFrame(
-            [(width, sum(1 << b for b in flipped)) for width in (4, 8, 16, 32) if radius <= width <= widest for flipped in combinations(range(width), radius)],
+            [(width, sum(1 << b for b in flipped)) for width in (4, 8, 10, 16, 32) if radius <= width <= widest for flipped in combinations(range(width), radius)],
             "width int, flip long",
         )
         probes = (

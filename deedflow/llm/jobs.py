@@ -98,12 +98,6 @@ def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return code_search.top_k_by_hamming(codes, codes.where("id % 100 = 0"), k=10)
 
 
-def nearest_codes_of_all(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten nearest sign codes of every vector."""
-    codes = code_search.sign_codes(_table(spark, sf_dir, "embeddings"))
-    return code_search.top_k_by_hamming(codes, codes, k=10).withColumnRenamed("query_id", "vec_id")
-
-
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page's URL by rules and language models."""
     pages = _table(spark, sf_dir, "pages").select("page_id", "url")
