@@ -7,8 +7,10 @@ import os
 import random
 from itertools import groupby
 
+import pytest
+
 from deedflow.operators.resales import resale_gains
-from deedflow.plans import jobs
+from deedflow.plans import jobs, versions as version_plan
 from deedflow.plans.versions import COMPARED, sale_versions
 from deedflow.plans.warehouse import SALE_COLUMNS
 from deedflow.schema import TRANSACTION_FIELDS
@@ -17,7 +19,9 @@ TYPES = {name: kind.simpleString() for name, kind in TRANSACTION_FIELDS} | {"dat
 ROW = ", ".join(f"{c} {TYPES.get(c, 'string')}" for c in [*SALE_COLUMNS, "line_no"])
 
 
-def test_versions(spark):
+@pytest.mark.parametrize("large_sale", [100_000, 200, 0])
+def test_versions(spark, monkeypatch, large_sale):
+    monkeypatch.setattr(version_plan, "LARGE_SALE", large_sale)
     draw, rows = random.Random(3), []
     for i in range(600):
         sale = dict.fromkeys([*SALE_COLUMNS, "line_no"]) | {
@@ -46,6 +50,11 @@ def test_versions(spark):
     assert {(r.serial_num, r.version): (r.from_release, r.until_release, r.n_rows, r.changed, r.note, str(r.area)) for r in got} == expected
 
 
+def test_rows_are_shuffled_once(spark):
+    plan = sale_versions(spark.createDataFrame([], ROW))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_last_versions_are_the_warehouse(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     sales, versions = jobs.sales_warehouse(spark, folder), jobs.sale_versions(spark, folder)
