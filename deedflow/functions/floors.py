@@ -26,33 +26,22 @@ HUNDRED = "百"
 TEN = "十"
 
 
-def _digit(ch: Column) -> Column:
-    """Value 1-9 of a one-character Chinese digit, else 0."""
-    return F.when(F.length(ch) == 1, F.instr(F.lit(CHINESE_DIGITS), ch)).otherwise(F.lit(0))
-
-
-def _char_before(text: Column, pos: Column) -> Column:
-    return F.substring(text, pos - 1, F.lit(1))
+def _last_digit(text: Column) -> Column:
+    """Value 1-9 of the last character, 0 when it is no Chinese digit."""
+    # An empty text is found at the leading 0, as position 1.
+    return F.greatest(F.instr(F.lit("0" + CHINESE_DIGITS), F.substring(text, -1, 1)) - 1, F.lit(0))
 
 
 def _numeral_value(text: Column) -> Column:
-    """Sum of the hundreds, tens and units terms of ``text`` (``層`` removed)."""
-    p_hundred = F.instr(text, HUNDRED)
-    p_ten = F.instr(text, TEN)
-    d_hundred = _digit(_char_before(text, p_hundred))
-    d_ten = _digit(_char_before(text, p_ten))
-    hundreds = (
-        F.when(p_hundred == 0, F.lit(0))
-        .when((p_hundred > 1) & (d_hundred > 0), d_hundred * 100)
-        .otherwise(F.lit(None).cast("int"))
-    )
-    tens = (
-        F.when(p_ten == 0, F.lit(0))
-        .when((p_ten > 1) & (d_ten > 0), d_ten * 10)
-        .otherwise(F.lit(10))
+    """Sum of the hundreds, tens and units terms of ``text`` (``層`` removed).
+    Each use of ``text`` computes it anew, so each term uses it sparingly."""
+    hundreds = F.nullif(_last_digit(F.substring_index(text, HUNDRED, 1)), F.lit(0)) * 100
+    tens = F.greatest(_last_digit(F.substring_index(text, TEN, 1)), F.lit(1)) * 10
+    return (
+        F.when(text.contains(HUNDRED), hundreds).otherwise(F.lit(0))
+        + F.when(text.contains(TEN), tens).otherwise(F.lit(0))
+        + _last_digit(text)
     )
-    units = _digit(F.substring(text, -1, 1))
-    return hundreds + tens + units
 
 
 def floor_count(total_floor: Column | str) -> Column:

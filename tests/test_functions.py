@@ -57,6 +57,11 @@ def test_floor_counts(spark):
     assert [(r.t, r.a, r.b) for r in got] == FLOORS
 
 
+def test_floor_text_is_stripped_few_times(spark):
+    # Every mention of the stripped text in the expression strips it again.
+    assert str(floor_count("t")).count("replace(") <= 6
+
+
 DATES = [
     ("1080520", dt.date(2019, 5, 20), "2019-05-20"),
     ("1090229", dt.date(2020, 2, 29), "2020-02-29"),
