@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.llm.code_search import sign_codes, top_k_by_hamming
+from deedflow.llm.code_search import probes, sign_codes, top_k_by_hamming
 from deedflow.llm.main_text import main_text
 from deedflow.llm.mixing import document_sizes, fit_budget, mix_sources, source_targets
 from deedflow.llm.toxicity import score_toxicity
@@ -137,3 +137,15 @@ def test_nearest_codes(spark):
         expected[q] = [(n + 1, d, i) for n, (d, i) in enumerate(apart[:7])]
     assert {q: sorted(found) for q, found in got.items()} == {q: found for q, found in expected.items() if found}
     assert top_k_by_hamming(codes.limit(0), codes.limit(0)).count() == 0
+
+
+def test_near_neighbours_limit_the_probes(spark):
+    codes = sign_codes(spark.createDataFrame([(i, [1.0] * 64) for i in range(3)], "vec_id long, embedding array<double>"))
+    queries = codes.join(spark.createDataFrame([(0, 8), (1, 10), (2, None)], "id long, far int"), "id").selectExpr(
+        "id AS query_id", "code AS query", "code.bits", "8 AS width", "8 AS segments", "far"
+    )
+    flips = spark.createDataFrame([(8, 1 << b) for b in range(8)], "width int, flip long")
+    got = defaultdict(set)
+    for r in probes(queries, flips, radius=1).collect():
+        got[r.query_id].add(r.segment)
+    assert got == {0: {0}, 1: {0, 1, 2}, 2: set(range(8))}
