@@ -8,13 +8,14 @@ from collections import defaultdict
 from operator import ne
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from deedflow.llm.code_search import probes, sign_codes, top_k_by_hamming
 from deedflow.llm.main_text import main_text
 from deedflow.llm.mixing import document_sizes, fit_budget, mix_sources, source_targets
-from deedflow.llm.toxicity import score_toxicity
+from deedflow.llm.toxicity import SLICE_BYTES, _per_slice, score_toxicity
 from deedflow.llm.url_filter import judge_urls
 from tests.llm.rows import prose
 
@@ -91,6 +92,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(r.score < 1e-9 for r in score_toxicity(docs, known.where("toxic = 0"), F.lit(True)).collect())
 
 
+def test_texts_are_scored_in_small_slices():
+    texts = pa.record_batch([pa.array(["ten bytes " * 100] * 4000)], names=["text"])
+    parts = list(_per_slice(lambda part: part)([texts]))
+    assert sum(p.num_rows for p in parts) == 4000
+    assert max(p.num_rows for p in parts) * 1000 <= SLICE_BYTES + 1000 <= 1_000_000
+
+
 def test_targets_share_what_a_small_source_leaves():
     targets = source_targets({"a": 100, "b": 1000, None: 10}, (5, 2, 1), 1.5, 2)
     assert targets["a"] == 200 and targets[None] == 20 and targets["b"] == pytest.approx(1445)
