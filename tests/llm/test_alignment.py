@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections import Counter
 
 import sentencepiece
 from tokenizers import Tokenizer
 
-from deedflow.llm.alignment import align_documents, byte_level_alphabet, link_statistics
+from deedflow.llm.alignment import Aligner, align_documents, byte_level_alphabet, link_statistics
 from deedflow.llm.jobs import tokenizer_file
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -66,3 +67,13 @@ def test_statistics_equal_whole_texts(spark):
 
 def test_empty_table(spark):
     assert link_statistics(align_documents(spark.createDataFrame([], SCHEMA), *map(tokenizer_file, FILES))).count() == 0
+
+
+def test_remembered_words_are_small():
+    """A worker remembers hundreds of thousands of words, each in few bytes."""
+    def held(entry) -> int:
+        return sys.getsizeof(entry) + (sum(map(held, entry)) if isinstance(entry, tuple) else 0)
+
+    own = Aligner(*map(tokenizer_file, FILES))
+    own.look_up([f" {word}" for word in set(prose(7, 2_000).split())])
+    assert own.known and sum(map(held, own.known.values())) < 150 * len(own.known)
